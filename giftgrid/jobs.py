@@ -229,3 +229,50 @@ def monthly_kpi(spark, tables_dir):
 
 def monthly_growth_by_region(spark, tables_dir):
     return T.monthly_growth_by_region(_valid(spark, tables_dir))
+
+
+# ---- landing deliveries -------------------------------------------------------
+
+
+def _parsed(spark, tables_dir):
+    from giftgrid.sources.landing import parse_landing_lines
+
+    return parse_landing_lines(read_table(spark, tables_dir, "landing_lines"))
+
+
+def load_landing_files(spark, tables_dir):
+    """Store typed records per target table and the quarantine; return every parsed line."""
+    from giftgrid.sources.landing import quarantined, typed_records
+
+    parsed = save_table(_parsed(spark, tables_dir), "landing_parsed")
+    for table in ("donors", "assignments", "donations"):
+        save_table(typed_records(parsed, table), f"landing_{table}")
+    save_table(quarantined(parsed), "landing_quarantine")
+    return parsed
+
+
+def duplicate_deliveries(spark, tables_dir):
+    from giftgrid.plans.landing import duplicate_deliveries as dup
+
+    return dup(read_table(spark, tables_dir, "landing_lines"))
+
+
+def merge_landing_donations(spark, tables_dir):
+    from giftgrid.plans.landing import merge_donations
+
+    merged = merge_donations(read_table(spark, tables_dir, "donations"), _parsed(spark, tables_dir))
+    return save_table(merged, "merged_donations")
+
+
+def merge_landing_donors(spark, tables_dir):
+    from giftgrid.plans.landing import merge_donors
+
+    merged = merge_donors(read_table(spark, tables_dir, "donors"), _parsed(spark, tables_dir))
+    return save_table(merged, "merged_donors")
+
+
+def merge_landing_assignments(spark, tables_dir):
+    from giftgrid.plans.landing import merge_assignments
+
+    merged = merge_assignments(read_table(spark, tables_dir, "assignments"), _parsed(spark, tables_dir))
+    return save_table(merged, "merged_assignments")
