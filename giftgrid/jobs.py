@@ -276,3 +276,84 @@ def merge_landing_assignments(spark, tables_dir):
 
     merged = merge_assignments(read_table(spark, tables_dir, "assignments"), _parsed(spark, tables_dir))
     return save_table(merged, "merged_assignments")
+
+
+# ---- publishing -----------------------------------------------------------------
+
+
+def create_typed_tables(spark, tables_dir):
+    from giftgrid.plans.reports import create_typed_tables as create
+
+    return create(load_raw_tables(spark, tables_dir))
+
+
+def load_medals(spark, tables_dir):
+    """Store the medal table under its declared schema and return it."""
+    from giftgrid.plans.reports import load_medals as typed
+
+    return save_table(typed(read_table(spark, tables_dir, "medals")), "medals")
+
+
+def publish_dashboard_views(spark, tables_dir):
+    from giftgrid.plans.reports import publish_dashboard_views as publish
+
+    return publish(_valid(spark, tables_dir))
+
+
+def run_all_reports(spark, tables_dir):
+    from giftgrid.plans.reports import run_all_reports as run
+
+    return run(spark, load_raw_tables(spark, tables_dir), tables_dir)
+
+
+# ---- sketches -----------------------------------------------------------------
+
+
+def approx_unique_donors_monthly(spark, tables_dir):
+    from giftgrid.plans.approx import approx_unique_donors_monthly as f
+
+    return f(_valid(spark, tables_dir))
+
+
+def approx_risk_threshold(spark, tables_dir):
+    from giftgrid.plans.approx import approx_risk_threshold as f
+
+    return f(_valid(spark, tables_dir))
+
+
+def approx_donor_value_tiers(spark, tables_dir):
+    from giftgrid.plans.approx import approx_donor_value_tiers as f
+
+    return f(_valid(spark, tables_dir))
+
+
+def approx_top_donors(spark, tables_dir):
+    from giftgrid.plans.approx import approx_top_donors as f
+
+    return f(_valid(spark, tables_dir))
+
+
+# ---- models -------------------------------------------------------------------
+
+
+def donor_lapse_model(spark, tables_dir):
+    """Train on earlier years, store the model, store and return per-donor scores."""
+    from giftgrid.plans.models import score_lapse, train_lapse_model
+    from giftgrid.sources.catalog import table_path
+
+    valid = _valid(spark, tables_dir)
+    model = train_lapse_model(valid)
+    model.write().overwrite().save(table_path(spark, "donor_lapse_model"))
+    return save_table(score_lapse(model, valid), "donor_lapse_scores")
+
+
+def monthly_revenue_forecast(spark, tables_dir):
+    from giftgrid.plans.models import monthly_revenue_forecast as f
+
+    return f(_valid(spark, tables_dir))
+
+
+def donor_rfm_clusters(spark, tables_dir):
+    from giftgrid.plans.models import donor_rfm_clusters as f
+
+    return f(_valid(spark, tables_dir))
