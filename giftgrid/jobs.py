@@ -357,3 +357,47 @@ def donor_rfm_clusters(spark, tables_dir):
     from giftgrid.plans.models import donor_rfm_clusters as f
 
     return f(_valid(spark, tables_dir))
+
+
+# ---- streaming ------------------------------------------------------------------
+
+
+def _landing_source(tables_dir):
+    return f"{tables_dir.rstrip('/')}/landing_lines.parquet"
+
+
+def stream_ingest_landing(spark, tables_dir):
+    """Drain the landing stream (resuming from its checkpoint) and return ingested lines."""
+    from giftgrid.streaming import landing_stream as L
+
+    source = _landing_source(tables_dir)
+    paths = L.stream_paths(spark, "ingest_landing", source)
+    L.ingest_landing(spark, source, paths)
+    return L.ingested(spark, paths)
+
+
+def stream_monthly_kpi(spark, tables_dir):
+    from giftgrid.streaming import landing_stream as L
+
+    source = _landing_source(tables_dir)
+    paths = L.stream_paths(spark, "monthly_kpi", source)
+    L.monthly_kpi_stream(spark, source, paths)
+    return L.monthly_kpi_result(spark, paths)
+
+
+def stream_donor_running_totals(spark, tables_dir):
+    from giftgrid.streaming import landing_stream as L
+
+    source = _landing_source(tables_dir)
+    paths = L.stream_paths(spark, "donor_totals", source)
+    L.donor_totals_stream(spark, source, paths)
+    return L.donor_totals_result(spark, paths)
+
+
+def stream_late_gift_cutoff(spark, tables_dir):
+    from giftgrid.streaming import landing_stream as L
+
+    source = _landing_source(tables_dir)
+    paths = L.stream_paths(spark, "late_gift_cutoff", source)
+    L.late_cutoff_stream(spark, source, paths)
+    return L.late_cutoff_result(spark, paths)

@@ -81,14 +81,18 @@ def parse_landing_lines(lines: DataFrame) -> DataFrame:
     Rows equal in (file_name, line_no, received_at) are copies of one
     delivered line and appear once.
     """
+    return parse_lines(lines.dropDuplicates(LANDING_KEYS))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Parse every line as given (batch or streaming); blanks and headers are dropped."""
     text = F.regexp_replace(F.col("line"), "\r$", "")
     target = F.substring_index(F.col("file_name"), "_", 1)
     header = F.lit(None).cast("string")
     for name, schema in TARGETS.items():
         header = F.when(target == name, F.lit(",".join(schema.fieldNames()))).otherwise(header)
     staged = (
-        lines.dropDuplicates(LANDING_KEYS)
-        .withColumn("_text", text)
+        lines.withColumn("_text", text)
         .withColumn("target_table", target)
         .where(F.trim("_text") != "")
         .where(~F.coalesce(F.col("_text") == header, F.lit(False)))
