@@ -85,6 +85,25 @@ def _split_by_group_size(
     return small, big
 
 
+def _join_on(left: DataFrame, right: DataFrame, keys: list[str], nullable: list[str]) -> DataFrame:
+    """Inner equi-join on ``keys``, keeping one copy of them.
+
+    Keys in ``nullable`` (the partition columns) compare null-safely, so a
+    NULL group key is a group like any other; Spark still plans ``<=>`` as a
+    hash or sort-merge equi-join.
+    """
+    if not nullable:
+        return left.join(right, keys)
+    renamed = right.select(
+        *[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns]
+    )
+    cond = [
+        left[c].eqNullSafe(renamed[f"_r_{c}"]) if c in nullable else left[c] == renamed[f"_r_{c}"]
+        for c in keys
+    ]
+    return left.join(renamed, cond).drop(*[f"_r_{c}" for c in keys])
+
+
 def _order(value: str, descending: bool) -> Column:
     return F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
 
@@ -199,7 +218,7 @@ def value_ranks(
         .orderBy(order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    ranked = distinct.join(per_bucket, [*parts, "_vb"])
+    ranked = _join_on(distinct, per_bucket, [*parts, "_vb"], parts)
     ranked = ranked.withColumn(
         "_before", (F.col("_oc") + F.coalesce(F.sum("_cnt").over(within), F.lit(0))).cast("long")
     ).withColumn(
@@ -265,7 +284,7 @@ def _bucketed_ranks(
         *parts, "_vnull", "_vkey", "_rank", "_dense_rank", "_n"
     )
     keyed = _value_key(df, value)
-    return keyed.join(ranks, [*parts, "_vnull", "_vkey"]).drop("_vnull", "_vkey").withColumn(
+    return _join_on(keyed, ranks, [*parts, "_vnull", "_vkey"], parts).drop("_vnull", "_vkey").withColumn(
         "_n", F.col("_n").cast("long")
     )
 
@@ -280,13 +299,16 @@ def with_positions(
     buckets: int | None = None,
     scale: str = "log",
     group_rows: int | None = None,
+    trailing: int | None = None,
 ) -> DataFrame:
     """``df`` plus each row's 1-based ``_pos`` in the order (value, then id ascending).
 
     Also ``_rank``, ``_dense_rank`` and ``_n``; with ``measure``, ``_cum`` (the
     running sum of ``measure`` through this row, 0 before any non-NULL
-    amount) and ``_total`` (NULL when every amount is NULL). ``group_rows``
-    overrides ``spark.giftgrid.maxGroupRows``.
+    amount) and ``_total`` (NULL when every amount is NULL). With ``measure``
+    and ``trailing=k``, also ``_tsum`` and ``_tcnt``: the sum of ``measure``
+    and the number of rows over this row and up to ``k - 1`` rows before it.
+    ``group_rows`` overrides ``spark.giftgrid.maxGroupRows``.
     """
     parts = list(partition_cols)
     limit = max_group_rows(df.sparkSession) if group_rows is None else group_rows
@@ -308,15 +330,43 @@ def with_positions(
             rows = rows.withColumn("_total", F.sum(measure).over(w)).withColumn(
                 "_cum", F.coalesce(F.sum(measure).over(running), F.lit(0))
             )
+            if trailing:
+                frame = wr.rowsBetween(-(trailing - 1), Window.currentRow)
+                rows = rows.withColumn("_tsum", F.sum(measure).over(frame)).withColumn(
+                    "_tcnt", F.count(F.lit(1)).over(frame)
+                )
         out.append(rows)
     if big is not None:
-        out.append(_bucketed_positions(big, value, id_col, parts, descending, measure, buckets, scale))
+        pos = _bucketed_positions(big, value, id_col, parts, descending, measure, buckets, scale)
+        if measure and trailing:
+            pos = _trailing_sums(pos, parts, measure, trailing)
+        out.append(pos)
     if measure and len(out) > 1:
         dtype = out[-1].schema["_cum"].dataType
         out = [o.withColumn("_cum", F.col("_cum").cast(dtype)).withColumn("_total", F.col("_total").cast(dtype)) for o in out]
     return _union(out)
 
 
+def _trailing_sums(pos: DataFrame, parts: list[str], measure: str, k: int) -> DataFrame:
+    """Add ``_tsum``/``_tcnt`` over each row and the ``k - 1`` positions before it.
+
+    Every row is sent to its own and the next ``k - 1`` positions and summed
+    per (group, position): a shuffle on (group, position), so a group of any
+    size is spread over many tasks.
+    """
+    spread = pos.select(
+        *parts,
+        F.explode(F.sequence(F.col("_pos"), F.col("_pos") + (k - 1))).alias("_tpos"),
+        F.col(measure).alias("_tm"),
+    )
+    sums = spread.groupBy(*parts, "_tpos").agg(
+        F.sum("_tm").alias("_tsum"), F.count(F.lit(1)).alias("_tcnt")
+    )
+    s = sums.select(*[F.col(c).alias(f"_t_{c}") for c in parts], "_tpos", "_tsum", "_tcnt")
+    cond = [pos[c].eqNullSafe(s[f"_t_{c}"]) for c in parts] + [pos["_pos"] == s["_tpos"]]
+    return pos.join(s, cond).drop(*[f"_t_{c}" for c in parts], "_tpos")
+
+
 def _bucketed_positions(
     df: DataFrame,
     value: str,
@@ -344,14 +394,14 @@ def _bucketed_positions(
         offs.append(F.coalesce(F.sum("_m2").over(earlier), F.lit(0)).alias("_omb"))
     per_id_bucket = per_id_bucket.select(*tie, "_ib", *offs)
 
-    rows = rows.join(per_id_bucket, [*tie, "_ib"])
+    rows = _join_on(rows, per_id_bucket, [*tie, "_ib"], parts)
     w = Window.partitionBy(*tie, "_ib").orderBy(F.col(id_col).asc_nulls_last())
     rows = rows.withColumn("_rn", F.row_number().over(w))
     if measure:
         rows = rows.withColumn(
             "_mrun", F.sum(measure).over(w.rowsBetween(Window.unboundedPreceding, 0))
         )
-    rows = rows.join(ranks, tie)
+    rows = _join_on(rows, ranks, tie, parts)
     rows = rows.withColumn("_pos", (F.col("_before") + F.col("_ob") + F.col("_rn")).cast("long"))
     drop = ["_vnull", "_vkey", "_ib", "_ob", "_rn", "_before"]
     if measure:

@@ -70,25 +70,25 @@ def top_donors(v: ValidTables, k: int = 10) -> DataFrame:
 def donor_running_totals(v: ValidTables) -> DataFrame:
     """Every gift with the donor's running total and the mean of its last three gifts.
 
-    A donor's gifts are ordered by date, then donation_id. Positions and the
-    running sum come from the bucketed prefix operator, so a donor holding a
-    large share of all gifts is numbered by many tasks. The three-gift mean
-    sends each gift to its own and the next two positions and sums per
-    (donor, position), which spreads a hot donor over the shuffle as well.
+    A donor's gifts are ordered by date, then donation_id. Donors with at most
+    ``spark.giftgrid.maxGroupRows`` gifts are ordered by one window each, which
+    gives both frames in one sort; larger donors are numbered by the bucketed
+    prefix operator and their three-gift sums are spread over a shuffle on
+    (donor, position), so a donor holding a large share of all gifts is
+    handled by many tasks.
     """
     g = v.donations.withColumn("_day", F.unix_date("donation_date"))
     pos = with_positions(
-        g, "_day", "donation_id", ["donor_id"], descending=False, measure="amount", scale="linear"
-    )
-    spread = pos.select(
-        "donor_id",
-        F.explode(F.array(F.col("_pos"), F.col("_pos") + 1, F.col("_pos") + 2)).alias("_pos"),
-        "amount",
-    )
-    window3 = spread.groupBy("donor_id", "_pos").agg(
-        F.sum("amount").alias("_s3"), F.count(F.lit(1)).alias("_n3")
+        g,
+        "_day",
+        "donation_id",
+        ["donor_id"],
+        descending=False,
+        measure="amount",
+        scale="linear",
+        trailing=3,
     )
-    out = pos.join(window3, ["donor_id", "_pos"]).join(v.donors, "donor_id")
+    out = pos.join(v.donors, "donor_id")
     return out.select(
         "donor_id",
         "donor_name",
@@ -97,7 +97,7 @@ def donor_running_totals(v: ValidTables) -> DataFrame:
         "donation_date",
         "amount",
         money("_cum").alias("running_total"),
-        avg_money("_s3", "_n3").alias("rolling_3_avg"),
+        avg_money("_tsum", "_tcnt").alias("rolling_3_avg"),
     )
 
 

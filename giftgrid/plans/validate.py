@@ -8,6 +8,7 @@ has exactly one valid donor and one valid assignment.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -58,23 +59,32 @@ class Validation:
     report: DataFrame
 
 
-def validate(raw: RawTables) -> Validation:
-    """Split each table into accepted rows and rejected rows with reasons."""
+def validate(raw: RawTables, keep: Callable[[DataFrame], DataFrame] | None = None) -> Validation:
+    """Split each table into accepted rows and rejected rows with reasons.
+
+    ``keep`` is applied to each table's checked rows (distinct rows with their
+    reasons) before anything is derived from them; a job that stores several
+    results passes ``materialize`` so each table is checked once, not once
+    per stored result.
+    """
+    keep = keep or (lambda df: df)
     donor_cols = [f.name for f in DONORS.fields]
     assignment_cols = [f.name for f in ASSIGNMENTS.fields]
     donation_cols = [f.name for f in DONATIONS.fields]
 
-    donors_checked = check_table(raw.donors, DONOR_RULES)
-    assignments_checked = check_table(raw.assignments, ASSIGNMENT_RULES)
+    donors_checked = keep(check_table(raw.donors, DONOR_RULES))
+    assignments_checked = keep(check_table(raw.assignments, ASSIGNMENT_RULES))
     donors_ok = accepted_rows(donors_checked, donor_cols)
     assignments_ok = accepted_rows(assignments_checked, assignment_cols)
-    donations_checked = check_table(
-        raw.donations,
-        DONATION_RULES,
-        (
-            Reference("donor_id", donors_ok, "donor_id"),
-            Reference("assignment_id", assignments_ok, "assignment_id"),
-        ),
+    donations_checked = keep(
+        check_table(
+            raw.donations,
+            DONATION_RULES,
+            (
+                Reference("donor_id", donors_ok, "donor_id"),
+                Reference("assignment_id", assignments_ok, "assignment_id"),
+            ),
+        )
     )
     donations_ok = accepted_rows(donations_checked, donation_cols)
 
