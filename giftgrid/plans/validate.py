@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,11 +53,29 @@ class ValidTables:
     donations: DataFrame
 
 
-@dataclass(frozen=True)
 class Validation:
-    valid: ValidTables
-    rejected: dict[str, DataFrame]
-    report: DataFrame
+    """Accepted rows, rejected rows with reasons, and the rejection report.
+
+    Only the checked tables are planned up front; the rejected rows and the
+    report are planned when first used, so an analysis that only needs the
+    valid rows pays nothing for them.
+    """
+
+    def __init__(self, valid: ValidTables, checked: dict[str, tuple[DataFrame, TableRules, list[str]]]):
+        self.valid = valid
+        self._checked = checked
+
+    @cached_property
+    def rejected(self) -> dict[str, DataFrame]:
+        return {name: rejected_rows(df, cols) for name, (df, _, cols) in self._checked.items()}
+
+    @cached_property
+    def report(self) -> DataFrame:
+        parts = [rejection_report(df, rules) for df, rules, _ in self._checked.values()]
+        result = parts[0]
+        for other in parts[1:]:
+            result = result.unionByName(other)
+        return result
 
 
 def validate(raw: RawTables, keep: Callable[[DataFrame], DataFrame] | None = None) -> Validation:
@@ -93,17 +112,12 @@ def validate(raw: RawTables, keep: Callable[[DataFrame], DataFrame] | None = Non
         assignments=assignments_ok.withColumn("region", standardise("region")),
         donations=donations_ok,
     )
-    rejected = {
-        "donors": rejected_rows(donors_checked, donor_cols),
-        "assignments": rejected_rows(assignments_checked, assignment_cols),
-        "donations": rejected_rows(donations_checked, donation_cols),
+    checked = {
+        "donors": (donors_checked, DONOR_RULES, donor_cols),
+        "assignments": (assignments_checked, ASSIGNMENT_RULES, assignment_cols),
+        "donations": (donations_checked, DONATION_RULES, donation_cols),
     }
-    report = (
-        rejection_report(donors_checked, DONOR_RULES)
-        .unionByName(rejection_report(assignments_checked, ASSIGNMENT_RULES))
-        .unionByName(rejection_report(donations_checked, DONATION_RULES))
-    )
-    return Validation(valid, rejected, report)
+    return Validation(valid, checked)
 
 
 def valid_tables(raw: RawTables) -> ValidTables:
