@@ -4,8 +4,12 @@ Fields bind by position to the table's declared schema. A line that does not
 parse under the schema is kept, not dropped: its typed columns are NULL and
 ``_corrupt_record`` holds its text, so a bad delivery can be reported and
 replayed. Spark's CSV reader splits large files into byte ranges, so one big
-delivery is read by many tasks, and only the columns a query uses are
-converted.
+delivery is read by many tasks.
+
+Spark converts only the fields a query reads, so whether a line counts as
+bad would depend on the query. The parsed rows are therefore stored once,
+every field converted: checkpointed into ``spark.checkpoint.dir`` when the
+session has one (shared storage, survives lost executors), else persisted.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from giftgrid.operators.materialize import checkpoint_dir, materialize
 from giftgrid.sources.schemas import TABLE_SCHEMAS
 
 CORRUPT = "_corrupt_record"
@@ -44,8 +49,18 @@ def read_csv_files(spark: SparkSession, path: str, table: str, header: bool = Fa
         .option("recursiveFileLookup", True)
         .csv(path)
     )
-    is_header = F.coalesce(F.trim(F.col(CORRUPT)) == F.lit(names), F.lit(False))
-    return rows.where(~is_header)
+    # Every table starts with an integer id, so a header line never parses and
+    # its first column is NULL. Testing that column too keeps it in every scan:
+    # Spark refuses to read raw CSV for the corrupt-record column alone.
+    first = F.col(schema.fieldNames()[0])
+    is_header = first.isNull() & F.coalesce(F.trim(F.col(CORRUPT)) == F.lit(names), F.lit(False))
+    return _store_once(rows.where(~is_header))
+
+
+def _store_once(rows: DataFrame) -> DataFrame:
+    if checkpoint_dir(rows) is not None:
+        return materialize(rows)
+    return rows.persist()
 
 
 def accepted_rows(rows: DataFrame) -> DataFrame:

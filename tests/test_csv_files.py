@@ -62,3 +62,9 @@ def test_no_header_and_bad_values(spark):
     ]
     bad = sorted(r._corrupt_record for r in rejected_rows(rows).collect())
     assert bad == ["11,2,abc,2022-03-02,7", "12,3,100,2022-13-45,7"]
+
+
+def test_counting_reads_a_typed_column(spark):
+    rows = read_csv_files(spark, _write(GIFT_FILES), "donations")
+    assert rows.count() == 4
+    assert rejected_rows(rows).count() == 2
