@@ -17,6 +17,8 @@ _RAISED = """raised AS (
   SELECT assignment_id, region, sum(amount) AS raised, count(*) AS gifts
   FROM v_donations JOIN v_assignments USING (assignment_id) GROUP BY assignment_id, region)"""
 
+SCAN_TABLE_SQL = "SELECT g.* FROM donations AS g"
+
 PROJECT_SQL = "SELECT *, amount AS gift_amount, 'gift' AS record_kind FROM donations"
 
 FILTER_COMPARE_SQL = """
@@ -222,6 +224,7 @@ SELECT assignment_id, date_diff('day', start_date, end_date) AS duration_days FR
 ORDERED_RESULTS = {"sort", "sort_by_aggregate", "sort_nulls_last", "top_k"}
 
 RELATIONAL_SQL = {
+    "scan_table": SCAN_TABLE_SQL,
     "project": PROJECT_SQL,
     "filter_compare": FILTER_COMPARE_SQL,
     "is_null": IS_NULL_SQL,

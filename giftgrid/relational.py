@@ -24,7 +24,7 @@ from giftgrid.functions.calendar import duration_days, month_key
 from giftgrid.functions.tiles import tile_from_position
 from giftgrid.operators.ranking import exact_percentile, top_k as first_rows, with_positions, with_ranks
 from giftgrid.plans.validate import ValidTables, validate
-from giftgrid.sources.tables import RawTables, load_raw_tables
+from giftgrid.sources.tables import RawTables, load_raw_tables, read_table
 
 # Donor type labels and their short codes; any other spelling maps to NULL.
 DONOR_TYPE_CODES = {"Individual": "IND", "Organization": "ORG", "Corporate": "CORP"}
@@ -46,6 +46,15 @@ def _raised(g: DataFrame) -> DataFrame:
     return g.groupBy("assignment_id").agg(F.sum("amount").alias("raised"), F.count("*").alias("gifts"))
 
 
+# ---- scans ----------------------------------------------------------------------
+
+
+def scan_table(spark, tables_dir):
+    """The stored gifts read by name under their declared schema, aliased and selected by alias."""
+    g = read_table(spark, tables_dir, "donations").alias("g")
+    return g.select("g.*")
+
+
 # ---- projections, filters and predicates -----------------------------------
 
 

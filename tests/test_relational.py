@@ -14,6 +14,7 @@ from tests.compare import assert_same, duck
 from tests.conftest import tables
 
 QUERIES = {
+    "scan_table": R.scan_table,
     "project": R.project,
     "filter_compare": R.filter_compare,
     "is_null": R.is_null,
