@@ -35,7 +35,6 @@ def choose_cuts(ends: np.ndarray, penalties: np.ndarray, window: int, per_sequen
     places, costs, back = [0], [0], [0]
     index = {0: 0}
     queue: deque[tuple[int, int]] = deque([(0, 0)])
-    reach = queue[0][1]
     for j, (place, penalty) in enumerate(zip(ends.tolist(), penalties.tolist()), 1):
         while places[queue[0][1]] < place - window:
             queue.popleft()
