@@ -21,6 +21,8 @@ from giftgrid.llm.tokens import WordCachingEncoder
 
 #: Tokens whose cuts are chosen together.
 BLOCK_TOKENS = 1 << 21
+#: Documents whose words are looked up together.
+ENCODED_TOGETHER = 256
 
 
 def choose_cuts(ends: np.ndarray, penalties: np.ndarray, window: int, per_sequence: int) -> list[int]:
@@ -31,24 +33,26 @@ def choose_cuts(ends: np.ndarray, penalties: np.ndarray, window: int, per_sequen
     by at most ``window``. The best earlier cut within reach stands at the head
     of a queue that only keeps candidates worth waiting for.
     """
-    powers = [1 << k for k in range(window.bit_length()) if 1 << k <= window]
+    all_places = np.r_[0, ends]
+    unpadded: dict[int, list[int]] = {}
+    for power in (1 << k for k in range(window.bit_length())):
+        earlier = np.searchsorted(all_places, ends - power)
+        for j in np.flatnonzero(all_places[earlier] == ends - power).tolist():
+            unpadded.setdefault(j + 1, []).append(int(earlier[j]))
     places, costs, back = [0], [0], [0]
-    index = {0: 0}
     queue: deque[tuple[int, int]] = deque([(0, 0)])
     for j, (place, penalty) in enumerate(zip(ends.tolist(), penalties.tolist()), 1):
         while places[queue[0][1]] < place - window:
             queue.popleft()
         value, reach = queue[0]
         best = value + window - place
-        for power in powers:
-            i = index.get(place - power)
-            if i is not None and costs[i] < best:
+        for i in unpadded.get(j, ()):
+            if costs[i] < best:
                 best, reach = costs[i], i
         cost = best + per_sequence + penalty
         places.append(place)
         costs.append(cost)
         back.append(reach)
-        index[place] = j
         while queue and queue[-1][0] >= cost + place:
             queue.pop()
         queue.append((cost + place, j))
@@ -137,10 +141,12 @@ def pack_documents(
             return pa.RecordBatch.from_arrays(arrays, names)
 
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.r_[encoder.encode(text.as_py() or ""), np.uint32(end_id)]
-                waiting.append((doc, 0, len(ids), ids))
-                n_waiting += len(ids)
+            for at in range(0, len(batch), ENCODED_TOGETHER):
+                docs, texts = (column.to_pylist() for column in batch.slice(at, ENCODED_TOGETHER).columns)
+                for doc, ids in zip(docs, encoder.encode([text or "" for text in texts])):
+                    ids = np.r_[ids, np.uint32(end_id)]
+                    waiting.append((doc, 0, len(ids), ids))
+                    n_waiting += len(ids)
                 if n_waiting >= BLOCK_TOKENS:
                     yield emit(last=False)
         if waiting:

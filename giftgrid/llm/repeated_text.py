@@ -45,6 +45,17 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[: len(x) - (width - span)], x[width - span :])
 
 
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Compressed differences of integers; equal high bytes lie together and take no room."""
+    steps = np.diff(numbers.astype(np.int64), prepend=0)
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unsqueeze(data: bytes) -> np.ndarray:
+    turned = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(turned.T).view(np.int64).ravel())
+
+
 def _gather(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The concatenated slices ``data[start : start + size]``."""
     ends = np.cumsum(size)
@@ -141,7 +152,9 @@ def repeated_strings(docs: DataFrame, id_col: str, text_col: str, length: int) -
             for a, b in zip(first, [*first[1:], len(bucket)]):
                 of = order[a:b]
                 text = b"" if bucket[a] < 0 else _gather(data, at[of], n[of] + length - 1).tobytes()
-                values = [int(bucket[a]), keys[of].tobytes(), ids[of].tobytes(), starts[of].tobytes(), n[of].tobytes()]
+                # Half a key will do: pieces that share it by chance are compared for nothing.
+                key = (keys[of] >> np.uint64(32)).astype(np.uint32).tobytes() if text else b""
+                values = [int(bucket[a]), key, *(_squeeze(x[of]) for x in (ids, starts, n))]
                 for column, value in zip(columns, [*values, zstandard.compress(text, 1)]):
                     column.append(value)
             kinds = [pa.int32(), *[pa.binary()] * 5]
@@ -165,11 +178,11 @@ def repeated_strings(docs: DataFrame, id_col: str, text_col: str, length: int) -
 
     def settle(rows: list[dict]) -> pa.RecordBatch:
         docs, start, n = (
-            np.concatenate([np.frombuffer(r[c], np.int64) for r in rows]) for c in ("doc", "start", "n")
+            np.concatenate([_unsqueeze(r[c]) for r in rows]) for c in ("doc", "start", "n")
         )
         if rows[0]["bucket"] < 0:
             return _cover(docs, start, n)
-        keys = np.concatenate([np.frombuffer(r["key"], np.uint64) for r in rows])
+        keys = np.concatenate([np.frombuffer(r["key"], np.uint32) for r in rows])
         text = np.frombuffer(b"".join(zstandard.decompress(r["text"]) for r in rows), np.uint8)
         sizes = n + length - 1
         begins = np.r_[0, np.cumsum(sizes)[:-1]]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -23,24 +24,34 @@ class WordCachingEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.max_words = max_words
+        self.heads: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
-    def encode(self, text: str) -> np.ndarray:
-        if ODD_SPACE.search(text) or any(t in text for t in self.added):
-            return np.frombuffer(self._encode([text])[0], "<u4")
-        first, *words = text.split(" ")
-        new = list(set(words) - self.words.keys())
+    def _learn(self, cache: dict[str, bytes], words: set[str], before: str) -> None:
+        new = [w for w in words if w not in cache]
+        if len(cache) + len(new) > self.max_words:
+            cache.clear()
+            new = list(words)
         if new:
-            if len(self.words) > self.max_words:
-                self.words.clear()
-                new = list(set(words))
-            self.words.update(zip(new, self._encode([" " + w for w in new])))
-        head = self._encode([first])[0] if first else b""
-        return np.frombuffer(head + b"".join(map(self.words.__getitem__, words)), "<u4")
+            cache.update(zip(new, self._encode([before + w for w in new])))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text; the tokenizer sees the new words of all of them at once."""
+        whole = [bool(ODD_SPACE.search(t)) or any(a in t for a in self.added) for t in texts]
+        split = [[] if w else t.split(" ") for t, w in zip(texts, whole)]
+        self._learn(self.heads, {words[0] for words in split if words}, "")
+        self._learn(self.words, {w for words in split for w in words[1:]}, " ")
+        odd = iter(self._encode([t for t, w in zip(texts, whole) if w]))
+        return [
+            np.frombuffer(
+                next(odd) if w else self.heads[words[0]] + b"".join(map(self.words.__getitem__, words[1:])), np.uint32
+            )
+            for words, w in zip(split, whole)
+        ]
 
     def sentence_ends(self) -> np.ndarray:
         """For each id, whether a sentence or line may end with its token."""
