@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from giftgrid.llm.tokens import WordCachingEncoder
+from giftgrid.llm.tokens import shared_encoder
 
 #: Tokens whose cuts are chosen together.
 BLOCK_TOKENS = 1 << 21
@@ -99,8 +99,8 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordCachingEncoder(tokenizer_json)
-        sentence_end = encoder.sentence_ends()
+        encoder = shared_encoder(tokenizer_json)
+        sentence_end = encoder.sentence_ends
         sequence = TaskContext.get().partitionId() << 32
         # Pieces waiting to be packed: (document, start in it, its tokens, ids).
         waiting: list[tuple] = []

@@ -24,6 +24,8 @@ from giftgrid.llm.suffix_order import shares_prefix, suffix_order, words8
 SEED_BYTES = 16
 #: Text that one step of a task works on; longer texts are cut with an overlap.
 CHUNK_BYTES = 1 << 21
+#: Pieces that a task holds back, so that those of one key travel together.
+WAITING_BYTES = 1 << 27
 #: Never part of UTF-8 text.
 SEPARATOR = 255
 
@@ -135,12 +137,15 @@ def repeated_strings(docs: DataFrame, id_col: str, text_col: str, length: int) -
     bytes each also start in a document with a smaller id."""
     spark = docs.sparkSession
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = 8 * n_tasks
+    n_buckets = 4 * n_tasks
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(chunk: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+        waiting: dict[int, list[tuple]] = {}
+
+        def deal(chunk: list[tuple[int, int, bytes]]) -> int:
+            """Put the chunk's pieces to their buckets; returns the bytes they take."""
             keys, ids, starts, n, at, data = cut_pieces(chunk, length)
-            # Copies within the batch are settled here, so that what thousands
+            # Copies within the chunk are settled here, so that what thousands
             # of documents share travels once. Bucket -1 - k marks them.
             copy = _copies(_piece_ids(data, at, n + length - 1), n, ids) if len(n) else np.array([], bool)
             bucket = (_mix(keys) % np.uint64(n_buckets)).astype(np.int32)
@@ -148,21 +153,32 @@ def repeated_strings(docs: DataFrame, id_col: str, text_col: str, length: int) -
             order = np.argsort(bucket, kind="stable")
             bucket = bucket[order]
             first = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(bucket) else []
-            columns: list[list] = [[] for _ in range(6)]
+            size = 0
             for a, b in zip(first, [*first[1:], len(bucket)]):
                 of = order[a:b]
                 text = b"" if bucket[a] < 0 else _gather(data, at[of], n[of] + length - 1).tobytes()
                 # Half a key will do: pieces that share it by chance are compared for nothing.
                 key = (keys[of] >> np.uint64(32)).astype(np.uint32).tobytes() if text else b""
-                values = [int(bucket[a]), key, *(_squeeze(x[of]) for x in (ids, starts, n))]
-                for column, value in zip(columns, [*values, zstandard.compress(text, 1)]):
-                    column.append(value)
+                waiting.setdefault(int(bucket[a]), []).append((key, ids[of], starts[of], n[of], text))
+                size += len(text) + 28 * len(of)
+            return size
+
+        def rows() -> pa.RecordBatch:
+            """All waiting pieces, a row for each bucket; together they compress well."""
+            columns: list[list] = [list(waiting), [], [], [], [], []]
+            for parts in waiting.values():
+                key, ids, starts, n, text = zip(*parts)
+                columns[1].append(b"".join(key))
+                for column, numbers in zip(columns[2:5], (ids, starts, n)):
+                    column.append(_squeeze(np.concatenate(numbers)))
+                columns[5].append(zstandard.compress(b"".join(text), 1))
+            waiting.clear()
             kinds = [pa.int32(), *[pa.binary()] * 5]
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(columns, kinds)], ["bucket", "key", "doc", "start", "n", "text"]
             )
 
-        chunk, held = [], 0
+        chunk, held, size = [], 0, 0
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = (text.as_py() or "").encode()
@@ -171,10 +187,15 @@ def repeated_strings(docs: DataFrame, id_col: str, text_col: str, length: int) -
                     chunk.append((doc, offset, part))
                     held += len(part)
                     if held >= CHUNK_BYTES:
-                        yield rows(chunk)
+                        size += deal(chunk)
                         chunk, held = [], 0
+                    if size >= WAITING_BYTES:
+                        yield rows()
+                        size = 0
         if chunk:
-            yield rows(chunk)
+            deal(chunk)
+        if waiting:
+            yield rows()
 
     def settle(rows: list[dict]) -> pa.RecordBatch:
         docs, start, n = (

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
+from functools import cached_property, lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -12,6 +14,12 @@ from tokenizers import Tokenizer
 ODD_SPACE = re.compile(r"\s | \s")
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> WordCachingEncoder:
+    """One encoder per worker process, so that later tasks know the words of earlier ones."""
+    return WordCachingEncoder(tokenizer_json)
+
+
 class WordCachingEncoder:
     """Encodes texts as ``Tokenizer`` does, each different word once.
 
@@ -21,6 +29,8 @@ class WordCachingEncoder:
     """
 
     def __init__(self, tokenizer_json: str, max_words: int = 500_000):
+        # Spark runs a task per core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.max_words = max_words
@@ -53,6 +63,7 @@ class WordCachingEncoder:
             for words, w in zip(split, whole)
         ]
 
+    @cached_property
     def sentence_ends(self) -> np.ndarray:
         """For each id, whether a sentence or line may end with its token."""
         size = self.tokenizer.get_vocab_size()
