@@ -29,13 +29,13 @@ def choose_cuts(ends: np.ndarray, penalties: np.ndarray, window: int, per_sequen
     """Positions at which to cut a stream; the last of ``ends`` is its length.
 
     A sequence costs its padding up to ``window``, nothing if its length is a
-    power of two, and ``per_sequence``; a cut costs its penalty. ``ends`` rise
+    power of two (of a sixteenth of ``window`` at least), and ``per_sequence``; a cut costs its penalty. ``ends`` rise
     by at most ``window``. The best earlier cut within reach stands at the head
     of a queue that only keeps candidates worth waiting for.
     """
     all_places = np.r_[0, ends]
     unpadded: dict[int, list[int]] = {}
-    for power in (1 << k for k in range(window.bit_length())):
+    for power in (1 << k for k in range(window.bit_length()) if 1 << k >= window // 16):
         earlier = np.searchsorted(all_places, ends - power)
         for j in np.flatnonzero(all_places[earlier] == ends - power).tolist():
             unpadded.setdefault(j + 1, []).append(int(earlier[j]))
