@@ -2,7 +2,7 @@
 
 Every string of ``length`` bytes is compared with every other, in three steps.
 The text is cut into pieces so that equal strings always carry the same key,
-the smallest hash of the 12-byte strings inside them. Pieces travel to the
+the smallest hash of the 16-byte strings inside them. Pieces travel to the
 task of their key. There the suffixes of all pieces are put in order, where
 neighbours with a common prefix of ``length`` bytes are repeats.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from giftgrid.llm.suffix_order import shares_prefix, suffix_order, words8
 
 #: Length of the strings whose hashes key the pieces.
-SEED_BYTES = 12
+SEED_BYTES = 16
 #: Text that one step of a task works on; longer texts are cut with an overlap.
 CHUNK_BYTES = 1 << 21
 #: Pieces that a task holds back, so that those of one key travel together.
@@ -171,7 +171,7 @@ def repeated_strings(docs: DataFrame, id_col: str, text_col: str, length: int) -
                 columns[1].append(b"".join(key))
                 for column, numbers in zip(columns[2:5], (ids, starts, n)):
                     column.append(_squeeze(np.concatenate(numbers)))
-                columns[5].append(zstandard.compress(b"".join(text), 5))
+                columns[5].append(zstandard.compress(b"".join(text), 3))
             waiting.clear()
             kinds = [pa.int32(), *[pa.binary()] * 5]
             return pa.RecordBatch.from_arrays(
