@@ -21,26 +21,20 @@ value buckets so every window runs bucket by bucket, in parallel:
 Equal values always fall in the same bucket, so ranks with ties are exact;
 bucket balance only affects speed, never results.
 
-``with_ranks`` and ``with_positions`` first size every partition group. Groups
-of at most ``max_group_rows`` rows (``spark.giftgrid.maxGroupRows``, default
-one million) fit one task and take a plain window; only the rows of larger
-groups take the bucketed path. The keys of large groups number at most
-``rows / max_group_rows``, which bounds the broadcast that splits the rows.
-Both paths give identical results.
+Groups of every size take this one path. Numbers, dates and timestamps can be
+ordered.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampType
 
 from giftgrid.operators.materialize import materialize
 
 MAX_BUCKETS = 4096
 
-# Rows a partition group may have and still be ordered by one task.
-DEFAULT_MAX_GROUP_ROWS = 1_000_000
-
 # Equal-width groups per bucket used to find equal-count bucket boundaries.
 FINE_GROUPS_PER_BUCKET = 64
 
@@ -54,37 +48,6 @@ def default_buckets(spark: SparkSession) -> int:
     return max(2, min(n, MAX_BUCKETS))
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """Largest group ordered by a single task (``spark.giftgrid.maxGroupRows``)."""
-    try:
-        return int(spark.conf.get("spark.giftgrid.maxGroupRows", str(DEFAULT_MAX_GROUP_ROWS)))
-    except (TypeError, ValueError):
-        return DEFAULT_MAX_GROUP_ROWS
-
-
-def _split_by_group_size(
-    df: DataFrame, parts: list[str], limit: int
-) -> tuple[DataFrame | None, DataFrame | None]:
-    """``(rows of groups with <= limit rows, rows of larger groups)``; None for an empty side.
-
-    Group sizes are a partial aggregate. The large groups' keys number at
-    most ``rows / limit``, so they are broadcast to split the rows without a
-    shuffle; keys compare null-safely, so a NULL key is one group.
-    """
-    if not parts:
-        n = df.count()
-        return (df, None) if n <= limit else (None, df)
-    hot = df.groupBy(*parts).agg(F.count(F.lit(1)).alias("_gn")).where(F.col("_gn") > limit)
-    hot = materialize(hot.select(*parts))
-    if hot.isEmpty():
-        return df, None
-    h = hot.select(*[F.col(c).alias(f"_h_{c}") for c in parts])
-    cond = [df[c].eqNullSafe(h[f"_h_{c}"]) for c in parts]
-    small = df.join(F.broadcast(h), cond, "left_anti")
-    big = df.join(F.broadcast(h), cond, "left_semi")
-    return small, big
-
-
 def _join_on(left: DataFrame, right: DataFrame, keys: list[str], nullable: list[str]) -> DataFrame:
     """Inner equi-join on ``keys``, keeping one copy of them.
 
@@ -104,10 +67,6 @@ def _join_on(left: DataFrame, right: DataFrame, keys: list[str], nullable: list[
     return left.join(renamed, cond).drop(*[f"_r_{c}" for c in keys])
 
 
-def _order(value: str, descending: bool) -> Column:
-    return F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-
-
 def _window(parts: list[str]):
     return Window.partitionBy(*parts) if parts else Window.partitionBy(F.lit(0))
 
@@ -156,13 +115,22 @@ def _with_bucket(df: DataFrame, t: Column, out: str, buckets: int) -> DataFrame:
 
 
 def _value_key(df: DataFrame, value: str) -> DataFrame:
-    """Null-safe join key for ``value``: a NULL flag plus the value or 0."""
+    """Null-safe join key for ``value``: a NULL flag plus the value, or 0 or the first day of 1970."""
     dtype = df.schema[value].dataType
+    none = F.lit("1970-01-01") if isinstance(dtype, (DateType, TimestampType)) else F.lit(0)
     return df.withColumn("_vnull", F.col(value).isNull()).withColumn(
-        "_vkey", F.coalesce(F.col(value), F.lit(0).cast(dtype))
+        "_vkey", F.coalesce(F.col(value), none.cast(dtype))
     )
 
 
+def _as_number(df: DataFrame, value: str) -> Column:
+    """``value`` as a DOUBLE in the same order: days for a date, seconds for a timestamp."""
+    dtype = df.schema[value].dataType
+    if isinstance(dtype, DateType):
+        return F.unix_date(value).cast("double")
+    return F.col(value).cast("double")
+
+
 def value_ranks(
     df: DataFrame,
     value: str,
@@ -189,7 +157,7 @@ def value_ranks(
     if measure:
         aggs.append(F.sum(measure).alias("_msum"))
     distinct = materialize(df.groupBy(*parts, value).agg(*aggs))
-    x = F.col(value).cast("double")
+    x = _as_number(df, value)
     sign = -1.0 if descending else 1.0
     t = F.signum(x) * F.log1p(F.abs(x)) if scale == "log" else x
     distinct = _with_bucket(distinct, F.lit(sign) * t, "_vb", nb)
@@ -241,52 +209,19 @@ def with_ranks(
     partition_cols: tuple[str, ...] | list[str] = (),
     descending: bool = True,
     buckets: int | None = None,
-    group_rows: int | None = None,
 ) -> DataFrame:
     """``df`` plus ``_rank`` (with gaps), ``_dense_rank`` and ``_n`` within each partition group.
 
     Ranks follow ``value`` descending (or ascending), NULL last; equal values
-    share a rank. ``group_rows`` overrides ``spark.giftgrid.maxGroupRows``.
+    share a rank.
     """
     parts = list(partition_cols)
-    limit = max_group_rows(df.sparkSession) if group_rows is None else group_rows
     df = materialize(df)
-    small, big = _split_by_group_size(df, parts, limit)
-    out = []
-    if small is not None:
-        w = _window(parts)
-        wo = w.orderBy(_order(value, descending))
-        out.append(
-            small.withColumn("_rank", F.rank().over(wo).cast("int"))
-            .withColumn("_dense_rank", F.dense_rank().over(wo).cast("int"))
-            .withColumn("_n", F.count(F.lit(1)).over(w).cast("long"))
-        )
-    if big is not None:
-        out.append(_bucketed_ranks(big, value, parts, descending, buckets))
-    return _union(out)
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    result = parts[0]
-    for other in parts[1:]:
-        result = result.unionByName(other)
-    return result
-
-
-def _bucketed_ranks(
-    df: DataFrame,
-    value: str,
-    parts: list[str],
-    descending: bool,
-    buckets: int | None,
-) -> DataFrame:
     ranks = value_ranks(df, value, parts, descending, buckets=buckets).select(
         *parts, "_vnull", "_vkey", "_rank", "_dense_rank", "_n"
     )
-    keyed = _value_key(df, value)
-    return _join_on(keyed, ranks, [*parts, "_vnull", "_vkey"], parts).drop("_vnull", "_vkey").withColumn(
-        "_n", F.col("_n").cast("long")
-    )
+    ranked = _join_on(_value_key(df, value), ranks, [*parts, "_vnull", "_vkey"], parts)
+    return ranked.drop("_vnull", "_vkey").withColumn("_n", F.col("_n").cast("long"))
 
 
 def with_positions(
@@ -298,7 +233,6 @@ def with_positions(
     measure: str | None = None,
     buckets: int | None = None,
     scale: str = "log",
-    group_rows: int | None = None,
     trailing: int | None = None,
 ) -> DataFrame:
     """``df`` plus each row's 1-based ``_pos`` in the order (value, then id ascending).
@@ -308,43 +242,10 @@ def with_positions(
     amount) and ``_total`` (NULL when every amount is NULL). With ``measure``
     and ``trailing=k``, also ``_tsum`` and ``_tcnt``: the sum of ``measure``
     and the number of rows over this row and up to ``k - 1`` rows before it.
-    ``group_rows`` overrides ``spark.giftgrid.maxGroupRows``.
     """
     parts = list(partition_cols)
-    limit = max_group_rows(df.sparkSession) if group_rows is None else group_rows
-    df = materialize(df)
-    small, big = _split_by_group_size(df, parts, limit)
-    out = []
-    if small is not None:
-        w = _window(parts)
-        wv = w.orderBy(_order(value, descending))
-        wr = w.orderBy(_order(value, descending), F.col(id_col).asc_nulls_last())
-        rows = (
-            small.withColumn("_rank", F.rank().over(wv).cast("int"))
-            .withColumn("_dense_rank", F.dense_rank().over(wv).cast("int"))
-            .withColumn("_n", F.count(F.lit(1)).over(w).cast("long"))
-            .withColumn("_pos", F.row_number().over(wr).cast("long"))
-        )
-        if measure:
-            running = wr.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            rows = rows.withColumn("_total", F.sum(measure).over(w)).withColumn(
-                "_cum", F.coalesce(F.sum(measure).over(running), F.lit(0))
-            )
-            if trailing:
-                frame = wr.rowsBetween(-(trailing - 1), Window.currentRow)
-                rows = rows.withColumn("_tsum", F.sum(measure).over(frame)).withColumn(
-                    "_tcnt", F.count(F.lit(1)).over(frame)
-                )
-        out.append(rows)
-    if big is not None:
-        pos = _bucketed_positions(big, value, id_col, parts, descending, measure, buckets, scale)
-        if measure and trailing:
-            pos = _trailing_sums(pos, parts, measure, trailing)
-        out.append(pos)
-    if measure and len(out) > 1:
-        dtype = out[-1].schema["_cum"].dataType
-        out = [o.withColumn("_cum", F.col("_cum").cast(dtype)).withColumn("_total", F.col("_total").cast(dtype)) for o in out]
-    return _union(out)
+    pos = _bucketed_positions(materialize(df), value, id_col, parts, descending, measure, buckets, scale)
+    return _trailing_sums(pos, parts, measure, trailing) if measure and trailing else pos
 
 
 def _trailing_sums(pos: DataFrame, parts: list[str], measure: str, k: int) -> DataFrame:

@@ -75,10 +75,11 @@ def check_table(
     ]
     for i, ref in enumerate(references):
         flag = f"_ref{i}"
-        parent_keys = (
-            ref.parent.select(F.col(ref.parent_key).alias(ref.column))
-            .distinct()
-            .withColumn(flag, F.lit(True))
+        # Accepted parents are unique, but already dealt out by their key. Spark
+        # can only split a hot key if it deals out both sides for the join, which
+        # it does for a key that is computed here.
+        parent_keys = ref.parent.select(
+            F.col(ref.parent_key).bitwiseOR(F.lit(0)).alias(ref.column), F.lit(True).alias(flag)
         )
         rows = rows.join(parent_keys, ref.column, "left")
         checks.append(

@@ -6,14 +6,17 @@ by path) can read them. The root is the session's ``spark.giftgrid.outputDir``
 if set, else its warehouse directory -- both name shared storage on a
 cluster. Nothing is ever written to a machine-local temporary folder.
 
-A table is *complete* when its ``_SUCCESS`` marker exists: Spark's file
-committer writes the marker only after every task's output has been
-committed, so a stopped job leaves a table without it and a restart redoes
-exactly that table.
+Every run writes a table into a new folder of its own and then points the
+table's name at it. So two runs never touch each other's files, and a result
+read earlier stays readable. A folder is *complete* when its ``_SUCCESS``
+marker exists: Spark writes it after every task's output has been committed.
+Earlier versions stay until their owner removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_DATABASE = "giftgrid"
@@ -34,16 +37,17 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{database(spark)}.db/{name}"
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def latest_version(spark: SparkSession, name: str) -> str | None:
+    """Folder of the last complete version of table ``name``; None if there is none."""
+    markers = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_path(spark, name)}/*/_SUCCESS")
+    fs = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [(f.getModificationTime(), f.getPath().getParent().toString()) for f in fs.globStatus(markers) or []]
+    return max(found)[1] if found else None
 
 
 def is_complete(spark: SparkSession, name: str) -> bool:
-    """True when table ``name`` was written completely."""
-    return _fs_exists(spark, f"{table_path(spark, name)}/_SUCCESS")
+    """True when a version of table ``name`` was written completely."""
+    return latest_version(spark, name) is not None
 
 
 def ensure_database(spark: SparkSession) -> str:
@@ -53,19 +57,20 @@ def ensure_database(spark: SparkSession) -> str:
 
 
 def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as table ``name`` (replacing any previous content) and read it back.
+    """Write ``df`` as a new version of table ``name``, publish it, and read it back.
 
-    Repeated runs overwrite, never append. The returned DataFrame reads the
-    stored files, which also cuts the lineage of ``df``.
+    Repeated runs replace what the name stands for, never append. The returned
+    DataFrame reads this version's files, whatever later runs store.
     """
     spark = df.sparkSession
-    path = table_path(spark, name)
-    writer = df.write.mode("overwrite")
+    path = f"{table_path(spark, name)}/{uuid.uuid4().hex}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     db = ensure_database(spark)
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{db}`.`{name}` USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE `{db}`.`{name}` SET LOCATION '{path}'")
     spark.sql(f"REFRESH TABLE `{db}`.`{name}`")
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE `{db}`.`{name}`")
@@ -73,4 +78,8 @@ def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
 
 
 def read_saved(spark: SparkSession, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(spark, name))
+    """The last complete version of table ``name``."""
+    path = latest_version(spark, name)
+    if path is None:
+        raise FileNotFoundError(f"no complete version of table {name}")
+    return spark.read.parquet(path)

@@ -1,13 +1,13 @@
 """The distributed ranking operators equal Spark's built-in windows.
 
 Inputs are small rows built here, with a hot group, ties, NULL values and a
-NULL group key. Each operator runs twice: with every group ordered by one
-task, and with every group forced through the bucketed path.
+NULL group key.
 """
 
 from __future__ import annotations
 
 import random
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -37,10 +37,9 @@ def _collect(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.select(*cols).collect())
 
 
-@pytest.mark.parametrize("group_rows", [10**9, 1])
 @pytest.mark.parametrize("descending", [True, False])
-def test_ranks_match_windows(rows, group_rows, descending):
-    got = with_ranks(rows, "v", ["g"], descending=descending, buckets=4, group_rows=group_rows)
+def test_ranks_match_windows(rows, descending):
+    got = with_ranks(rows, "v", ["g"], descending=descending, buckets=4)
     order = F.col("v").desc_nulls_last() if descending else F.col("v").asc_nulls_last()
     w = Window.partitionBy("g").orderBy(order)
     want = (
@@ -52,18 +51,16 @@ def test_ranks_match_windows(rows, group_rows, descending):
     assert _collect(got, cols) == _collect(want, cols)
 
 
-@pytest.mark.parametrize("group_rows", [10**9, 1])
-def test_global_ranks_match_windows(rows, group_rows):
-    got = with_ranks(rows, "v", buckets=5, group_rows=group_rows)
+def test_global_ranks_match_windows(rows):
+    got = with_ranks(rows, "v", buckets=5)
     w = Window.orderBy(F.col("v").desc_nulls_last())
     want = rows.withColumn("_rank", F.rank().over(w)).withColumn("_dense_rank", F.dense_rank().over(w))
     cols = ["id", "_rank", "_dense_rank"]
     assert _collect(got, cols) == _collect(want, cols)
 
 
-@pytest.mark.parametrize("group_rows", [10**9, 1])
 @pytest.mark.parametrize("scale", ["log", "linear"])
-def test_positions_and_frames_match_windows(rows, group_rows, scale):
+def test_positions_and_frames_match_windows(rows, scale):
     got = with_positions(
         rows,
         "v",
@@ -73,7 +70,6 @@ def test_positions_and_frames_match_windows(rows, group_rows, scale):
         measure="amount",
         buckets=4,
         scale=scale,
-        group_rows=group_rows,
         trailing=3,
     )
     part = Window.partitionBy("g")
@@ -89,9 +85,8 @@ def test_positions_and_frames_match_windows(rows, group_rows, scale):
     assert _collect(got, cols) == _collect(want, cols)
 
 
-@pytest.mark.parametrize("group_rows", [10**9, 1])
-def test_tiles_from_positions_match_ntile(rows, group_rows):
-    pos = with_positions(rows, "v", "id", descending=True, buckets=6, group_rows=group_rows)
+def test_tiles_from_positions_match_ntile(rows):
+    pos = with_positions(rows, "v", "id", descending=True, buckets=6)
     got = pos.withColumn("tile", tile_from_position("_pos", "_n", 4))
     w = Window.orderBy(F.col("v").desc_nulls_last(), F.col("id").asc())
     want = rows.withColumn("tile", F.ntile(4).over(w))
@@ -111,3 +106,22 @@ def test_exact_percentile_matches_builtin(rows, q):
     got = exact_percentile(rows.where(F.col("v").isNotNull()), "amount", q, buckets=4).collect()[0][0]
     want = rows.where(F.col("v").isNotNull()).agg(F.percentile(F.col("amount").cast("double"), q)).collect()[0][0]
     assert got == pytest.approx(want, abs=1e-9)
+
+
+def test_running_sums_in_date_order(spark):
+    """One donor with most of the gifts, ordered by date, with missing dates."""
+    rnd = random.Random(3)
+    first = date(2020, 1, 1)
+    gifts = [
+        (i, 1 if i % 10 else i, None if i % 50 == 0 else first + timedelta(days=rnd.randrange(300)), Decimal(i))
+        for i in range(800)
+    ]
+    rows = spark.createDataFrame(gifts, "id long, donor long, day date, amount decimal(10,2)")
+    got = with_positions(rows, "day", "id", ["donor"], descending=False, measure="amount", trailing=3)
+    w = Window.partitionBy("donor").orderBy(F.col("day").asc_nulls_last(), "id")
+    want = rows.select(
+        "id",
+        F.sum("amount").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
+        F.sum("amount").over(w.rowsBetween(-2, 0)).alias("_tsum"),
+    )
+    assert _collect(got, ["id", "_cum", "_tsum"]) == _collect(want, ["id", "_cum", "_tsum"])
