@@ -15,4 +15,7 @@ def standardise(c) -> Column:
     """
     col = F.col(c) if isinstance(c, str) else c
     t = F.trim(col)
-    return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30)))
+    # One letter may have two as its capital ("ß"); only the first of them stays one.
+    first = F.upper(F.substring(t, 1, 1))
+    rest = F.concat(F.substring(first, 2, 1 << 30), F.substring(t, 2, 1 << 30))
+    return F.concat(F.substring(first, 1, 1), F.lower(rest))

@@ -115,11 +115,15 @@ VALID_ROW_REPORTS: dict[str, Callable[[ValidTables], DataFrame]] = {
 }
 
 
+#: Changes whenever a report's rows do, so that results of older code aren't taken for finished.
+RESULTS_VERSION = "2"
+
+
 def _fingerprint(spark: SparkSession, tables_dir: str) -> str:
     """Identity of an input snapshot: its path plus size and modification time of each file."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [tables_dir]
+    parts = [RESULTS_VERSION, tables_dir]
     for name in ("donors", "assignments", "donations"):
         path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
         fs = path.getFileSystem(conf)

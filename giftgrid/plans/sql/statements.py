@@ -129,17 +129,6 @@ UNION ALL SELECT 'donations', 'donor_id', count(*), count(*) - count(donor_id) F
 UNION ALL SELECT 'donations', 'amount', count(*), count(*) - count(amount) FROM donations
 """
 
-DUPLICATE_KEYS_SQL = """
-SELECT 'donors' AS source, donor_id AS id, count(*) AS occurrences FROM donors GROUP BY donor_id HAVING count(*) > 1
-UNION ALL SELECT 'assignments', assignment_id, count(*) FROM assignments GROUP BY assignment_id HAVING count(*) > 1
-UNION ALL SELECT 'donations', donation_id, count(*) FROM donations GROUP BY donation_id HAVING count(*) > 1
-"""
-
-NEGATIVE_BUDGETS_SQL = """
-SELECT assignment_id, assignment_name, region, budget, abs(budget) AS abs_budget
-FROM assignments WHERE budget < 0 ORDER BY budget, assignment_id
-"""
-
 INVERTED_DATE_RANGES_SQL = """
 SELECT assignment_id, assignment_name, start_date, end_date,
        CAST(date_diff('day', start_date, end_date) AS INTEGER) AS duration_days
@@ -161,10 +150,6 @@ SELECT 'orphan_assignment_in_donations', count(*) FROM donations
 WHERE assignment_id IS NULL OR assignment_id NOT IN (SELECT assignment_id FROM assignments WHERE assignment_id IS NOT NULL)
 """
 
-DONOR_TYPE_FREQUENCIES_SQL = """
-SELECT donor_type, count(*) AS cnt FROM donors GROUP BY donor_type ORDER BY cnt DESC
-"""
-
 STANDARDISE_DONOR_TYPE_SQL = f"""
 SELECT donor_id, donor_name, {_std('donor_type')} AS donor_type FROM donors
 """
@@ -451,12 +436,9 @@ FROM pf
 REFERENCE_SQL = {
     "validate_constraints": VALIDATION_REPORT_SQL,
     "null_audit": NULL_AUDIT_SQL,
-    "duplicate_keys": DUPLICATE_KEYS_SQL,
-    "negative_budgets": NEGATIVE_BUDGETS_SQL,
     "inverted_date_ranges": INVERTED_DATE_RANGES_SQL,
     "amount_outliers": AMOUNT_OUTLIERS_SQL,
     "orphan_references": ORPHAN_REFERENCES_SQL,
-    "donor_type_frequencies": DONOR_TYPE_FREQUENCIES_SQL,
     "standardise_donor_type": STANDARDISE_DONOR_TYPE_SQL,
     "overall_summary": OVERALL_SUMMARY_SQL,
     "yearly_revenue": YEARLY_REVENUE_SQL,

@@ -32,8 +32,8 @@ from giftgrid.sources.schemas import ASSIGNMENTS, DONATIONS, DONORS
 
 TARGETS = {"donors": DONORS, "assignments": ASSIGNMENTS, "donations": DONATIONS}
 
-# Splits on commas that are followed by an even number of quotes, i.e. outside quotes.
-FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, from the left: quoted if it opens with a quote, else up to the next comma.
+FIELD = r',( *"(?:[^"]++|"")*+"[^,]*|[^,]*)'
 ID_PATTERN = r"^[+-]?[0-9]+$"
 MONEY_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -86,7 +86,7 @@ def parse_landing_lines(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse every line as given (batch or streaming); blanks and headers are dropped."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     target = F.substring_index(F.col("file_name"), "_", 1)
     header = F.lit(None).cast("string")
     for name, schema in TARGETS.items():
@@ -96,7 +96,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumn("target_table", target)
         .where(F.trim("_text") != "")
         .where(~F.coalesce(F.col("_text") == header, F.lit(False)))
-        .withColumn("fields", F.transform(F.split("_text", FIELD_SPLIT, -1), _prepare_field))
+        .withColumn("fields", F.transform(F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(FIELD), 1), _prepare_field))
     )
     reason = F.when(~target.isin(*TARGETS), F.lit("unknown_table"))
     count_reason = None
