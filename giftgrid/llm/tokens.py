@@ -12,6 +12,8 @@ from tokenizers import Tokenizer
 
 #: A space beside other white space: there a word's ids depend on what is around it.
 ODD_SPACE = re.compile(r"\s | \s")
+#: New words that the tokenizer sees as one text.
+WORDS_TOGETHER = 100
 
 
 @lru_cache(maxsize=1)
@@ -41,20 +43,34 @@ class WordCachingEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
-    def _learn(self, cache: dict[str, bytes], words: set[str], before: str) -> None:
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word after a space; they begin with the only token that starts with one."""
+        ids = []
+        for text in self._encode([f" {' '.join(words[k : k + WORDS_TOGETHER])}" for k in range(0, len(words), WORDS_TOGETHER)]):
+            starts = (4 * np.flatnonzero(self.starts_with_space[np.frombuffer(text, np.uint32)])).tolist()
+            ids += [text[a:b] for a, b in zip(starts, [*starts[1:], len(text)])]
+        return ids
+
+    def _learn(self, cache: dict[str, bytes], words: set[str]) -> None:
         new = [w for w in words if w not in cache]
         if len(cache) + len(new) > self.max_words:
             cache.clear()
             new = list(words)
-        if new:
-            cache.update(zip(new, self._encode([before + w for w in new])))
+        if cache is self.heads:
+            cache.update(zip(new, self._encode(new)))
+            return
+        # White space at the end of a text would run into the next word's space.
+        plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
+        cache.update(zip(plain, self._encode_words(plain)))
+        rest = [w for w in new if w not in cache]
+        cache.update(zip(rest, self._encode([" " + w for w in rest])))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text; the tokenizer sees the new words of all of them at once."""
         whole = [bool(ODD_SPACE.search(t)) or any(a in t for a in self.added) for t in texts]
         split = [[] if w else t.split(" ") for t, w in zip(texts, whole)]
-        self._learn(self.heads, {words[0] for words in split if words}, "")
-        self._learn(self.words, {w for words in split for w in words[1:]}, " ")
+        self._learn(self.heads, {words[0] for words in split if words})
+        self._learn(self.words, {w for words in split for w in words[1:]})
         odd = iter(self._encode([t for t, w in zip(texts, whole) if w]))
         return [
             np.frombuffer(
@@ -63,6 +79,12 @@ class WordCachingEncoder:
             for words, w in zip(split, whole)
         ]
 
+    @cached_property
+    def starts_with_space(self) -> np.ndarray:
+        """For each id, whether its token begins with a space."""
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        return np.array([token.startswith("Ġ") for token in tokens])
+
     @cached_property
     def sentence_ends(self) -> np.ndarray:
         """For each id, whether a sentence or line may end with its token."""
