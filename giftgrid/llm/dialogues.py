@@ -68,18 +68,14 @@ def rotate_perspectives(
     empty, and a NULL turn number comes first, in a part of its own (NULL).
     Rows without a conversation belong to none and are left out.
     """
-    turns = (
-        conversations.where(F.col(conv_col).isNotNull())
-        .select(
-            F.col(conv_col).alias("conv_id"),
-            F.col(turn_col).cast("long").alias("turn"),
-            F.coalesce(F.col(speaker_col), F.lit("unknown")).alias("speaker"),
-            F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-        )
-        .distinct()
+    turns = conversations.where(F.col(conv_col).isNotNull()).select(
+        F.col(conv_col).alias("conv_id"),
+        F.col(turn_col).cast("long").alias("turn"),
+        F.coalesce(F.col(speaker_col), F.lit("unknown")).alias("speaker"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
     parts = turns.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns")
+        F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns")
     )
     participants = conversations.where(F.col(conv_col).isNotNull()).select(
         F.col(conv_col).alias("conv_id"), F.coalesce(F.col(speaker_col), F.lit("unknown")).alias("participant")
