@@ -2,9 +2,10 @@
 
 Every string of ``length`` bytes is compared with every other, in three steps.
 The text is cut into pieces so that equal strings always carry the same key,
-the smallest hash of the 16-byte strings inside them. Pieces travel to the
-task of their key. There the suffixes of all pieces are put in order, where
-neighbours with a common prefix of ``length`` bytes are repeats.
+the smallest hash of the 16-byte strings inside them. Keys travel first, to
+find the pieces whose key several documents have. Only the text of those
+follows, to the task of its key. There the suffixes of all pieces are put in
+order, where neighbours with a common prefix of ``length`` bytes are repeats.
 """
 
 from __future__ import annotations
@@ -29,7 +30,11 @@ WAITING_BYTES = 1 << 27
 #: Never part of UTF-8 text.
 SEPARATOR = 255
 
-PIECES = "bucket int, key binary, doc binary, start binary, n binary, text binary"
+#: A run of strings as one number: its start, then in these bits how many they are.
+RUN_BITS = 22
+
+KEYS = "bucket int, key binary, doc binary, start binary, n binary"
+PIECES = f"{KEYS}, text binary"
 COVER = "id long, start long, n long"
 
 
@@ -128,6 +133,71 @@ def repeated_in(docs: np.ndarray, n: np.ndarray, text: np.ndarray, length: int)
     return piece[found[new]], offset[found[new]], np.diff(np.r_[new, len(found)])
 
 
+def _in_several(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each key occurs in more than one document, and whether it is its key's first or last by document."""
+    order = np.lexsort((docs, keys))
+    new = np.flatnonzero(np.r_[True, keys[order][1:] != keys[order][:-1]]) if len(keys) else np.array([], int)
+    last = np.r_[new[1:], len(keys)] - 1 if len(keys) else new
+    several, outer = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
+    several[order] = np.repeat(docs[order][new] != docs[order][last], last - new + 1)
+    outer[order[new]] = outer[order[last]] = True
+    return several, outer
+
+
+def _joined(runs: np.ndarray) -> list[tuple[int, int]]:
+    """``(start, end)`` of runs that touch or overlap, put together."""
+    runs = np.sort(runs)
+    start = runs >> RUN_BITS
+    end = np.maximum.accumulate(start + (runs & ((1 << RUN_BITS) - 1)))
+    new = np.flatnonzero(np.r_[True, start[1:] > end[:-1]])
+    return list(zip(start[new].tolist(), end[np.r_[new[1:], len(runs)] - 1].tolist()))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[list[tuple[int, int, bytes]]]:
+    """Lists of ``(doc, offset, bytes)`` of about ``CHUNK_BYTES`` from columns id and text.
+
+    A third column names the runs of strings to take; documents without any are left out.
+    """
+    chunk, held = [], 0
+    for batch in batches:
+        for k, doc in enumerate(batch.column(0).to_pylist()):
+            if batch.num_columns > 2 and not batch.column(2)[k].is_valid:
+                continue
+            data = (batch.column(1)[k].as_py() or "").encode()
+            n = len(data) - length + 1
+            runs = _joined(batch.column(2)[k].values.to_numpy()) if batch.num_columns > 2 else [(0, n)]
+            for start, end in runs:
+                end = min(end, n)
+                for offset in range(start, end, CHUNK_BYTES):
+                    part = data[offset : min(offset + CHUNK_BYTES, end) + length - 1]
+                    chunk.append((doc, offset, part))
+                    held += len(part)
+                    if held >= CHUNK_BYTES:
+                        yield chunk
+                        chunk, held = [], 0
+    if chunk:
+        yield chunk
+
+
+def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """The rows of each bucket; they must arrive in order of it."""
+    held: list[dict] = []
+    for batch in batches:
+        for row in batch.to_pylist():
+            if held and held[0]["bucket"] != row["bucket"]:
+                yield held
+                held = []
+            held.append(row)
+    if held:
+        yield held
+
+
+def _read_pieces(rows: list[dict]) -> tuple[np.ndarray, ...]:
+    """Key, document, start and number of strings of all pieces in ``rows``."""
+    keys = np.concatenate([np.frombuffer(r["key"], np.uint32) for r in rows])
+    return keys, *(np.concatenate([_unsqueeze(r[c]) for r in rows]) for c in ("doc", "start", "n"))
+
+
 def _cover(docs: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (docs, start, n)], ["id", "start", "n"])
 
@@ -139,6 +209,49 @@ def repeated_strings(docs: DataFrame, id_col: str, text_col: str, length: int) -
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = 4 * n_tasks
 
+    def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pieces without their text, a row for each bucket."""
+        waiting: dict[int, list[tuple]] = {}
+
+        def rows() -> pa.RecordBatch:
+            columns: list[list] = [list(waiting), [], [], [], []]
+            for parts in waiting.values():
+                key, *numbers = map(np.concatenate, zip(*parts))
+                columns[1].append(key.tobytes())
+                for column, values in zip(columns[2:], numbers):
+                    column.append(_squeeze(values))
+            waiting.clear()
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(columns, [pa.int32(), *[pa.binary()] * 4])],
+                ["bucket", "key", "doc", "start", "n"],
+            )
+
+        size = 0
+        for chunk in _chunks(batches, length):
+            keys, docs, starts, n, _, _ = cut_pieces(chunk, length)
+            bucket = (_mix(keys) % np.uint64(n_buckets)).astype(np.int32)
+            # Where documents of the chunk share a key, two of them tell the
+            # others. The rest need no answer; bucket -1 - k marks them.
+            several, outer = _in_several(keys, docs)
+            bucket = np.where(several & ~outer, -1 - bucket, bucket)
+            order = np.argsort(bucket, kind="stable")
+            bounds = np.flatnonzero(np.diff(bucket[order])) + 1
+            short = (keys >> np.uint64(32)).astype(np.uint32)
+            for of in np.split(order, bounds) if len(order) else []:
+                waiting.setdefault(int(bucket[of[0]]), []).append((short[of], docs[of], starts[of], n[of]))
+            size += 28 * len(keys)
+            if size >= WAITING_BYTES:
+                yield rows()
+                size = 0
+        if waiting:
+            yield rows()
+
+    def keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _by_bucket(batches):
+            keys, docs, start, n = _read_pieces(rows)
+            of = slice(None) if rows[0]["bucket"] < 0 else _in_several(keys, docs)[0]
+            yield pa.RecordBatch.from_arrays([pa.array(docs[of]), pa.array((start[of] << RUN_BITS) | n[of])], ["id", "run"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[int, list[tuple]] = {}
 
@@ -178,50 +291,31 @@ def repeated_strings(docs: DataFrame, id_col: str, text_col: str, length: int) -
                 [pa.array(c, k) for c, k in zip(columns, kinds)], ["bucket", "key", "doc", "start", "n", "text"]
             )
 
-        chunk, held, size = [], 0, 0
-        for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data = (text.as_py() or "").encode()
-                for offset in range(0, max(len(data) - length + 1, 0), CHUNK_BYTES):
-                    part = data[offset : offset + CHUNK_BYTES + length - 1]
-                    chunk.append((doc, offset, part))
-                    held += len(part)
-                    if held >= CHUNK_BYTES:
-                        size += deal(chunk)
-                        chunk, held = [], 0
-                    if size >= WAITING_BYTES:
-                        yield rows()
-                        size = 0
-        if chunk:
-            deal(chunk)
+        size = 0
+        for chunk in _chunks(batches, length):
+            size += deal(chunk)
+            if size >= WAITING_BYTES:
+                yield rows()
+                size = 0
         if waiting:
             yield rows()
 
     def settle(rows: list[dict]) -> pa.RecordBatch:
-        docs, start, n = (
-            np.concatenate([_unsqueeze(r[c]) for r in rows]) for c in ("doc", "start", "n")
-        )
+        keys, docs, start, n = _read_pieces(rows)
         if rows[0]["bucket"] < 0:
             return _cover(docs, start, n)
-        keys = np.concatenate([np.frombuffer(r["key"], np.uint32) for r in rows])
         text = np.frombuffer(b"".join(zstandard.decompress(r["text"]) for r in rows), np.uint8)
         sizes = n + length - 1
         begins = np.r_[0, np.cumsum(sizes)[:-1]]
 
-        def shared(of: np.ndarray) -> np.ndarray:
-            """Those of the pieces whose key occurs in more than one document."""
-            of = of[np.lexsort((docs[of], keys[of]))]
-            new = np.flatnonzero(np.r_[True, keys[of][1:] != keys[of][:-1]]) if len(of) else np.array([], int)
-            last = np.r_[new[1:], len(of)] - 1 if len(of) else new
-            return of[np.repeat(docs[of][new] != docs[of][last], last - new + 1)]
-
-        left = shared(np.arange(len(n)))
+        left = np.flatnonzero(_in_several(keys, docs)[0])
         copy = np.zeros(len(n), bool)
         if len(left):
             packed = _gather(text, begins[left], sizes[left])
             at = np.r_[0, np.cumsum(sizes[left])[:-1]]
             copy[left] = _copies(_piece_ids(packed, at, sizes[left]), n[left], docs[left])
-            left = np.sort(shared(left[~copy[left]]))
+            left = left[~copy[left]]
+            left = left[_in_several(keys[left], docs[left])[0]]
         piece, offset, count = repeated_in(docs[left], n[left], _gather(text, begins[left], sizes[left]), length)
         whole = np.flatnonzero(copy)
         return _cover(
@@ -229,19 +323,16 @@ def repeated_strings(docs: DataFrame, id_col: str, text_col: str, length: int) -
         )
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[dict] = []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if held and held[0]["bucket"] != row["bucket"]:
-                    yield settle(held)
-                    held = []
-                held.append(row)
-        if held:
-            yield settle(held)
+        return map(settle, _by_bucket(batches))
+
+    def meet(pieces: DataFrame) -> DataFrame:
+        return pieces.repartition(n_tasks, "bucket").sortWithinPartitions("bucket")
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    pieces = texts.where("id is not null").mapInArrow(cut, PIECES)
-    return pieces.repartition(n_tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(find, COVER)
+    shared = meet(texts.where("id is not null").mapInArrow(list_keys, KEYS)).mapInArrow(keep_shared, "id long, run long")
+    # A left join, as the one with the result below, so that Spark shuffles the texts once for both.
+    wanted = texts.join(shared.groupBy("id").agg(F.collect_list("run").alias("runs")), "id", "left")
+    return meet(wanted.select("id", "text", "runs").mapInArrow(cut, PIECES)).mapInArrow(find, COVER)
 
 
 def remove_repeated_text(
