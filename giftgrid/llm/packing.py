@@ -65,13 +65,14 @@ def choose_cuts(ends: np.ndarray, penalties: np.ndarray, window: int, per_sequen
 
 def _boundaries(ids: np.ndarray, doc_ends: np.ndarray, sentence_end: np.ndarray, window: int, cut_penalty: int):
     """Where the stream may be cut, and the penalty of each place."""
-    inside = np.flatnonzero(sentence_end[ids]) + 1
-    ends = np.union1d(inside, doc_ends)
+    ends_doc = np.zeros(len(ids) + 1, bool)
+    ends_doc[doc_ends] = True
+    ends = np.flatnonzero(sentence_end[ids] | ends_doc[1:]) + 1
     gaps = np.diff(np.r_[0, ends])
     if (gaps > window).any():  # a sentence longer than a window is cut anywhere
         extra = [np.arange(e - g + window, e, window) for e, g in zip(ends[gaps > window], gaps[gaps > window])]
         ends = np.union1d(ends, np.concatenate(extra))
-    return ends, np.where(np.isin(ends, doc_ends), 0, cut_penalty)
+    return ends, np.where(ends_doc[ends], 0, cut_penalty)
 
 
 def pack_documents(

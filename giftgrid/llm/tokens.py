@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import os
-import re
 from array import array
+from collections.abc import Callable
 from functools import cached_property, lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: A space beside other white space: there a word's ids depend on what is around it.
-ODD_SPACE = re.compile(r"\s | \s")
 #: New words that the tokenizer sees as one text.
 WORDS_TOGETHER = 100
 
@@ -51,33 +49,26 @@ class WordCachingEncoder:
             ids += [text[a:b] for a, b in zip(starts, [*starts[1:], len(text)])]
         return ids
 
-    def _learn(self, cache: dict[str, bytes], words: set[str]) -> None:
+    def _learn(self, cache: dict[str, bytes], words: set[str], encode: Callable[[list[str]], list[bytes]]) -> None:
+        """Add new words, but none with white space at an end: its ids depend on what is around it."""
         new = [w for w in words if w not in cache]
         if len(cache) + len(new) > self.max_words:
             cache.clear()
             new = list(words)
-        if cache is self.heads:
-            cache.update(zip(new, self._encode(new)))
-            return
-        # White space at the end of a text would run into the next word's space.
-        plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
-        cache.update(zip(plain, self._encode_words(plain)))
-        rest = [w for w in new if w not in cache]
-        cache.update(zip(rest, self._encode([" " + w for w in rest])))
+        new = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
+        cache.update(zip(new, encode(new)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text; the tokenizer sees the new words of all of them at once."""
-        whole = [bool(ODD_SPACE.search(t)) or any(a in t for a in self.added) for t in texts]
-        split = [[] if w else t.split(" ") for t, w in zip(texts, whole)]
-        self._learn(self.heads, {words[0] for words in split if words})
-        self._learn(self.words, {w for words in split for w in words[1:]})
-        odd = iter(self._encode([t for t, w in zip(texts, whole) if w]))
-        return [
-            np.frombuffer(
-                next(odd) if w else self.heads[words[0]] + b"".join(map(self.words.__getitem__, words[1:])), np.uint32
-            )
-            for words, w in zip(split, whole)
-        ]
+        split = [t.split(" ") for t in texts]
+        self._learn(self.heads, {words[0] for words in split}, self._encode)
+        self._learn(self.words, {w for words in split for w in words[1:]}, self._encode_words)
+        known = []
+        for text, words in zip(texts, split):
+            ids = [self.heads.get(words[0]), *map(self.words.get, words[1:])]
+            known.append(None if None in ids or any(a in text for a in self.added) else b"".join(ids))
+        whole = iter(self._encode([t for t, ids in zip(texts, known) if ids is None]))
+        return [np.frombuffer(next(whole) if ids is None else ids, np.uint32) for ids in known]
 
     @cached_property
     def starts_with_space(self) -> np.ndarray:
