@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from giftgrid.operators.materialize import materialize
 from giftgrid.plans import assignments as A
 from giftgrid.plans import donors as D
-from giftgrid.plans import findings
+from giftgrid.plans import findings, patterns
 from giftgrid.plans import quality as Q
 from giftgrid.plans import summaries as S
 from giftgrid.plans import trends as T
@@ -402,3 +402,22 @@ def stream_late_gift_cutoff(spark, tables_dir):
     paths = L.stream_paths(spark, "late_gift_cutoff", source)
     L.late_cutoff_stream(spark, source, paths)
     return L.late_cutoff_result(spark, paths)
+
+
+# ---- patterns of giving, medals -----------------------------------------------
+
+
+def gift_size_distribution(spark, tables_dir):
+    return patterns.gift_size_distribution(_valid(spark, tables_dir))
+
+
+def giving_streaks(spark, tables_dir):
+    return patterns.giving_streaks(_valid(spark, tables_dir))
+
+
+def assignment_funding_gap(spark, tables_dir):
+    return patterns.assignment_funding_gap(_valid(spark, tables_dir))
+
+
+def medal_standings(spark, tables_dir):
+    return patterns.medal_standings(read_table(spark, tables_dir, "medals"))

@@ -432,6 +432,45 @@ SELECT pf.file_name, deliveries, first_received_at, last_received_at, lines_per_
 FROM pf
 """
 
+GIFT_SIZE_DISTRIBUTION_SQL = _with(f"""
+SELECT year(donation_date)::INT AS donation_year, coalesce(k, 0)::INT AS band, CAST(lo AS DECIMAL(12,2)) AS band_from,
+       count(*) AS num_donations, {_money('sum(amount)')} AS total_amount,
+       {_pct('sum(amount)', 'sum(sum(amount)) OVER (PARTITION BY year(donation_date))')} AS pct_of_revenue
+FROM v_donations LEFT JOIN bands ON amount >= lo AND amount < 2 * lo
+GROUP BY year(donation_date), k, lo
+""", "bands AS (SELECT k, CAST(10 * 2 ** (k - 1) AS BIGINT) AS lo FROM range(1, 30) r(k))")
+
+GIVING_STREAKS_SQL = _with("""
+SELECT donor_id, donor_name, donor_type, (SELECT count(*) FROM months m WHERE m.donor_id = d.donor_id)::INT AS active_months,
+       b.n::INT AS longest_streak, strftime(b.first, '%Y-%m') AS streak_start, strftime(b.last, '%Y-%m') AS streak_end,
+       l.n::INT AS last_streak
+FROM v_donors d
+JOIN (SELECT * FROM streaks QUALIFY row_number() OVER (PARTITION BY donor_id ORDER BY n DESC, last DESC) = 1) b USING (donor_id)
+JOIN (SELECT donor_id, n FROM streaks QUALIFY row_number() OVER (PARTITION BY donor_id ORDER BY last DESC) = 1) l USING (donor_id)
+""", "months AS (SELECT DISTINCT donor_id, date_trunc('month', donation_date) AS month FROM v_donations)",
+    """starts AS (SELECT *, lag(month) OVER (PARTITION BY donor_id ORDER BY month) IS DISTINCT FROM month - INTERVAL 1 MONTH AS new
+           FROM months)""",
+    "numbered AS (SELECT *, sum(new::INT) OVER (PARTITION BY donor_id ORDER BY month) AS streak FROM starts)",
+    """streaks AS (SELECT donor_id, count(*) AS n, min(month) AS first, max(month) AS last
+            FROM numbered GROUP BY donor_id, streak)""")
+
+ASSIGNMENT_FUNDING_GAP_SQL = _with(f"""
+SELECT assignment_id, assignment_name, region, budget, {_money('raised')} AS total_raised, {_money('gap')} AS funding_gap,
+       {_money('sum(gap) OVER (PARTITION BY region)')} AS region_gap,
+       {_pct('gap', 'sum(gap) OVER (PARTITION BY region)')} AS gap_share_pct
+FROM (SELECT *, coalesce(total_raised, 0) AS raised, abs(budget) - coalesce(total_raised, 0) AS gap FROM atot)
+""", ASSIGNMENT_TOTALS)
+
+MEDAL_STANDINGS_SQL = """
+WITH won AS (SELECT DISTINCT year, sport, discipline, event, gender, country, medal FROM medals
+             WHERE country IS NOT NULL AND medal IN ('Gold', 'Silver', 'Bronze')),
+t AS (SELECT year, country, count(*) FILTER (medal = 'Gold') AS gold, count(*) FILTER (medal = 'Silver') AS silver,
+             count(*) FILTER (medal = 'Bronze') AS bronze, count(*) AS total FROM won GROUP BY ALL)
+SELECT *, (SELECT count(*) + 1 FROM t o WHERE o.year = t.year
+           AND (o.gold, o.silver, o.bronze) > (t.gold, t.silver, t.bronze))::INT AS games_rank
+FROM t
+"""
+
 # Analyses with a reference statement, by query name.
 REFERENCE_SQL = {
     "validate_constraints": VALIDATION_REPORT_SQL,
@@ -474,4 +513,8 @@ REFERENCE_SQL = {
     "monthly_kpi": MONTHLY_KPI_SQL,
     "monthly_growth_by_region": MONTHLY_GROWTH_BY_REGION_SQL,
     "duplicate_deliveries": DUPLICATE_DELIVERIES_SQL,
+    "gift_size_distribution": GIFT_SIZE_DISTRIBUTION_SQL,
+    "giving_streaks": GIVING_STREAKS_SQL,
+    "assignment_funding_gap": ASSIGNMENT_FUNDING_GAP_SQL,
+    "medal_standings": MEDAL_STANDINGS_SQL,
 }
