@@ -58,3 +58,10 @@ def test_merge_donations_equals_brute_force_and_is_idempotent(spark, fresh_outpu
     assert got_rows == sorted(want.collect(), key=str)
     again = jobs.merge_landing_donations(spark, tables(scale))
     assert sorted(again.collect(), key=str) == got_rows
+
+
+def test_an_old_placeholder_date_takes_no_cluster(spark):
+    rows = jobs.donor_rfm_clusters(spark, tables("sf0.01"))
+    sizes = {r["cluster"]: r["count"] for r in rows.groupBy("cluster").count().collect()}
+    assert sorted(sizes) == [1, 2, 3, 4]
+    assert min(sizes.values()) > 0.02 * sum(sizes.values())
