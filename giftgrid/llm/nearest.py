@@ -61,7 +61,7 @@ def nearest_neighbours(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     sample_rows: int = 20_000,
-    probe_share: float = 0.3,
+    probe_share: float = 0.8,
     rows_per_task: int = 20_000,
     seed: int = 0,
 ) -> DataFrame:

@@ -30,6 +30,14 @@ def test_recall(spark):
     assert hits >= 0.9 * 5 * len(found)
 
 
+def test_recall_without_clusters(spark):
+    vectors = np.random.default_rng(3).standard_normal((2000, 64)).astype(np.float32).astype(float)
+    df = spark.createDataFrame([(i, v.tolist(), "") for i, v in enumerate(vectors)], SCHEMA)
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(df, F.col("vec_id") % 50 == 0).collect()}
+    hits = sum((q, i) in found for q in range(0, 2000, 50) for i in exact(vectors, q, 5))
+    assert hits >= 0.9 * 5 * 40
+
+
 def test_copies_and_odd_vectors(spark):
     rows = [(i, [1.0, 2.0], "") for i in range(0, 100, 10)] + [(3, [2.0, -1.0], "")]
     rows += [(50_001, None, ""), (50_050, [0.0, 0.0], ""), (50_100, [float("nan"), 1.0], ""), (50_150, [None, 1.0], "")]
