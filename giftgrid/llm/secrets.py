@@ -152,7 +152,8 @@ def find_secrets(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str,
     plain = order(scan(text))
     found = set(plain)
     work = [Layer(text, [0], [(0, len(text))], [True])]
-    seen = {text}
+    # The same text may be decoded at several places; each of them counts.
+    seen = {(text, (0, len(text)))}
     while work:
         layer = work.pop()
         new = []
@@ -164,9 +165,9 @@ def find_secrets(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str,
             place = layer.original(*m.span())
             new += [Layer(t, [0], [place], [False]) for t in _from_base64(m[0]) if t]
         for inner in new:
-            if inner is None or inner.text in seen:
+            if inner is None or (key := (inner.text, inner.original(0, len(inner.text)))) in seen:
                 continue
-            seen.add(inner.text)
+            seen.add(key)
             found.update((kind, *inner.original(a, b)) for kind, a, b in scan(inner.text))
             work.append(inner)
     return plain, order(found)
