@@ -9,12 +9,13 @@ place in the original text that holds it.
 from __future__ import annotations
 
 import base64
-import binascii
+import codecs
 import hashlib
 import re
 import zlib
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,7 +34,12 @@ MIN_VALUE, MIN_ACCESS = 8, 16
 
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+MIN_BASE64 = 16
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+#: One line, or more where the text is wrapped; the last may be of any length.
+BASE64 = re.compile(
+    r"[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*[A-Za-z0-9+/_-]{16,}+)*+(?:\r?\n[ \t]*[A-Za-z0-9+/_-]++(?![ \t]+\w))?={0,2}"
+)
 COMPRESSED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
 
 #: Compressed layers are read in steps of this size; a secret across two steps
@@ -123,24 +129,53 @@ def _inflate(data: bytes) -> Iterator[bytes]:
         return
 
 
-def _from_base64(run: str) -> Iterator[str]:
-    """Texts in a base64 run, decompressed if need be; nothing if it holds no text."""
-    run = run.rstrip("=").replace("-", "+").replace("_", "/")
+def _join(parts: Iterable[tuple[str, Span]]) -> Layer:
+    """A layer of decoded texts, each with the place it comes from."""
+    parts = [part for part in parts if part[0]]
+    starts = [0, *accumulate(len(text) for text, _ in parts)][: len(parts)]
+    return Layer("".join(text for text, _ in parts), starts, [place for _, place in parts], [False] * len(parts))
+
+
+def _from_base64(lines: list[str], places: list[Span]) -> Iterator[Layer]:
+    """What base64 lines hold when read as one run: as text, and decompressed if it is compressed.
+
+    Bytes that are no text are replaced, since a secret may stand between them.
+    """
+    run = "".join(lines).rstrip("=").replace("-", "+").replace("_", "/")
     run = run[: len(run) - (len(run) % 4 == 1)]
-    try:
-        data = base64.b64decode(run + "=" * (-len(run) % 4))
-    except binascii.Error:
-        return
+    data = base64.b64decode(run + "=" * (-len(run) % 4))
+    cuts = [0, *(3 * n // 4 for n in accumulate(map(len, lines[:-1]))), len(data)]
+    for encoding in _encodings(data):
+        decoder = codecs.getincrementaldecoder(encoding)("replace")
+        yield _join((decoder.decode(data[a:b], b == len(data)), at) for a, b, at in zip(cuts, cuts[1:], places))
     if data.startswith(COMPRESSED):
+        whole = (places[0][0], places[-1][1])
         for piece in _inflate(data):
-            yield piece.decode("utf-8", "replace")
-        return
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return
-    if text.replace("\n", "").replace("\t", "").replace("\r", "").isprintable():
-        yield text
+            for encoding in _encodings(piece):
+                yield _join([(piece.decode(encoding, "replace"), whole)])
+
+
+def _encodings(data: bytes) -> tuple[str, ...]:
+    return ("utf-8", "utf-16-le", "utf-16-be") if b"\0" in data else ("utf-8",)
+
+
+def _base64_runs(text: str) -> Iterator[list[Span]]:
+    """Places of the lines of each base64 run: every line alone, and wrapped ones together.
+
+    Wrapped lines have one width, but for the last, which may be shorter, and
+    the first, which may follow other text.
+    """
+    for block in BASE64.finditer(text):
+        lines = [m.span() for m in BASE64_LINE.finditer(text, *block.span())]
+        yield from ([line] for line in lines if line[1] - line[0] >= MIN_BASE64)
+        width = [b - a for a, b in lines]
+        for first in range(len(lines) - 1):
+            if first and width[first] == width[first - 1]:
+                continue
+            end = first + 2
+            while end < len(lines) and width[end] == width[first + 1]:
+                end += 1
+            yield lines[first : end + (end < len(lines) and width[end] < width[first + 1])]
 
 
 def find_secrets(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
@@ -161,9 +196,9 @@ def find_secrets(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str,
             new.append(_unescape(layer, PERCENT, _from_percent))
         if "\\" in layer.text:
             new.append(_unescape(layer, ESCAPE, _from_escapes))
-        for m in BASE64.finditer(layer.text):
-            place = layer.original(*m.span())
-            new += [Layer(t, [0], [place], [False]) for t in _from_base64(m[0]) if t]
+        for lines in _base64_runs(layer.text):
+            decoded = _from_base64([layer.text[a:b] for a, b in lines], [layer.original(a, b) for a, b in lines])
+            new += [inner for inner in decoded if inner.text]
         for inner in new:
             if inner is None or (key := (inner.text, inner.original(0, len(inner.text)))) in seen:
                 continue
