@@ -23,7 +23,8 @@ TOKEN = re.compile(
 #: Content that is text up to the closing tag.
 RAW = {t: re.compile(rf"</{t}(?=[\s/>])|$(?!\n)", re.IGNORECASE) for t in ("script", "style", "textarea", "title", "xmp", "noframes", "iframe")}
 HIDDEN_TAGS = {"script", "style", "head", "title", "template", "noframes", "iframe", "object", "datalist", "svg", "canvas", "audio", "video"}
-HIDDEN = re.compile(r"(?:^|\s)hidden(?=\s|=|/|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s/=>][^\s/=>]*)(?:\s*=\s*(?:\"([^\"]*)\"?|'([^']*)'?|([^\s>\"'][^\s>]*)))?")
+HIDING_STYLE = re.compile(r"(?:^|[;\s/])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Blocks, and the blank lines that stand around them.
 BLOCKS = dict.fromkeys(
@@ -44,6 +45,13 @@ IMPLIED = {
     "tfoot": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}),
     "body": ({"head"}, set()),
 }
+ROW_GROUPS = {"thead", "tbody", "tfoot"}
+#: Where parts of a table belong; whatever else is open inside that ends before them.
+TABLE_PARTS = (
+    dict.fromkeys(("td", "th"), {"tr", "table", "template"} | ROW_GROUPS)
+    | {"tr": {"table", "template"} | ROW_GROUPS}
+    | dict.fromkeys(("caption", *ROW_GROUPS), {"table", "template"})
+)
 SCOPES = {"table", "td", "th", "caption", "template", "html"}
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
@@ -55,6 +63,14 @@ class Node:
         self.tag, self.hidden, self.children = tag, hidden, []
 
 
+def attributes(text: str | None) -> dict[str, str]:
+    """Attributes of a tag by lower-case name; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(text or ""):
+        found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
+
+
 def build_tree(page: str) -> Node:
     """The page's elements and texts, with implied end tags put in."""
     root = Node("html")
@@ -105,11 +121,21 @@ def build_tree(page: str) -> Node:
             close(*IMPLIED[tag])
         if tag == "a":
             close({"a"}, SCOPES)
-        node = Node(tag, tag in HIDDEN_TAGS or bool(m["attrs"] and HIDDEN.search(m["attrs"])))
+        if tag in TABLE_PARTS and n_open["table"]:
+            depth = len(stack) - 1
+            while depth and stack[depth].tag not in TABLE_PARTS[tag]:
+                depth -= 1
+            leave(depth + 1)
+            if tag in ("td", "th") and (stack[-1].tag == "table" or stack[-1].tag in ROW_GROUPS):
+                row = Node("tr")
+                stack[-1].children.append(row)
+                stack.append(row)
+                n_open["tr"] += 1
+        has = attributes(m["attrs"])
+        node = Node(tag, tag in HIDDEN_TAGS or "hidden" in has or bool(HIDING_STYLE.search(has.get("style", ""))))
         stack[-1].children.append(node)
         if tag == "img":
-            alt = re.search(r"\salt\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", m["attrs"] or "", re.IGNORECASE)
-            node.children.append(html.unescape(next(filter(None, alt.groups()), "")) if alt else "")
+            node.children.append(has.get("alt", ""))
         elif tag in RAW:
             stop = RAW[tag].search(page, at)
             text = page[at : stop.start()]
@@ -161,14 +187,22 @@ def _rows(table: Node) -> Iterator[Node]:
         if isinstance(child, Node) and not child.hidden:
             if child.tag == "tr":
                 yield child
-            elif child.tag in ("thead", "tbody", "tfoot"):
+            elif child.tag in ROW_GROUPS:
                 yield from _rows(child)
 
 
+def _strays(table: Node) -> Iterator[Node | str]:
+    """What stands in the table or its row groups, but in no row."""
+    for child in table.children:
+        if isinstance(child, str) or child.tag != "tr" and child.tag not in ROW_GROUPS:
+            yield child
+        elif child.tag in ROW_GROUPS and not child.hidden:
+            yield from _strays(child)
+
+
 def _render_table(table: Node, page: Page) -> None:
     """Captions and stray text first, then the rows with cells padded to the width of their column."""
-    in_rows = ("tr", "thead", "tbody", "tfoot")
-    render(Node("div"), page, [c for c in table.children if not (isinstance(c, Node) and c.tag in in_rows)])
+    render(Node("div"), page, list(_strays(table)))
     grid = []
     for row in _rows(table):
         cells = [c for c in row.children if isinstance(c, Node) and not c.hidden and c.tag in ("td", "th")]

@@ -21,6 +21,14 @@ from giftgrid.llm.html_text import extract_text, html_to_text
         ("<ol><li>a</li><li>b</li></ol>", "  1. a\n  2. b"),
         ("<table><tr><th>Name<th>N<tr><td>Bo<td>10<tr><td>Alexis<td>7</table>", "Name    N\nBo      10\nAlexis  7"),
         ("<table><tr><td>a<table><tr><td>in</table><td>b</table>z", "a   b\nin\n\nz"),
+        ("<table><tbody><td>a<td>b<tr><td>c</table>", "a  b\nc"),
+        ("<table><td>a<td>b</table>", "a  b"),
+        ("<table><tbody>stray<form><tr><td>a<td>b</tr></form><tr><td>c</tbody></table>z", "stray\na  b\nc\n\nz"),
+        ("<table><tr><form><td>a<td>b</form></table>", "a  b"),
+        ("<table><tr><template><td>no</template><td>a</table>", "a"),
+        ("<p title='A hidden gem' class=\"nav hidden md:flex\" data-x='display:none'>seen", "seen"),
+        ("a<b HIDDEN=''>no</b><b style=\"color:red;DISPLAY:none\">no</b><input hidden/>b", "ab"),
+        ("<img title='x alt=no' alt='A &amp; B'>", "A & B"),
         ("<pre>a\n  b</pre>", "a\n  b"),
         ("<p>a  \n b</p> <p> c </p>", "a b\n\nc"),
         ("<img alt='A cat'> sat", "A cat sat"),
