@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 from giftgrid.llm.columns import WORD, let, total, words_of
 
 SYMBOLS = r"[#*$%&|<>]"
+#: Symbols as prose has them: one heading, list or quote mark in front, prices,
+#: percentages, and "&" between two words.
+PROSE_SYMBOLS = (
+    r"^\s*(?:#{1,6}|[*>])(?=\s)|(?<=\d)[ \u00a0\u202f]?[%$]|[%$](?=[ \u00a0\u202f]?\.?\d)"
+    r"|(?<=[\p{L}\d.])\s?&(?=\s?[\p{L}\d])"
+)
 
 #: Phrases of page furniture. A short line with one of them is boilerplate.
 BOILERPLATE = [
@@ -69,14 +75,18 @@ def repeated_window_words(words: Column) -> Column:
 def line_fault(line: Column, max_symbols_per_word: float, boilerplate_chars: int) -> Column:
     """The first rule that a line breaks, or NULL.
 
-    ``navigation``: more separators and markup symbols per word than allowed;
+    ``navigation``: more separators and markup symbols per word than allowed,
+    not counting those that prose has;
     ``boilerplate``: a short line with a phrase of page furniture;
     ``punctuation``: no sentence ends in it. Lines without a word pass.
     """
     return (
         F.when(
             line.rlike(SYMBOLS)
-            & (F.regexp_count(line, F.lit(SYMBOLS)) > max_symbols_per_word * F.regexp_count(line, F.lit(WORD))),
+            & (
+                F.regexp_count(F.regexp_replace(line, PROSE_SYMBOLS, ""), F.lit(SYMBOLS))
+                > max_symbols_per_word * F.regexp_count(line, F.lit(WORD))
+            ),
             "navigation",
         )
         .when((F.length(line) <= boilerplate_chars) & F.lower(line).rlike("|".join(BOILERPLATE)), "boilerplate")

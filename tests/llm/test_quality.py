@@ -52,3 +52,20 @@ def test_lines_go_first_then_documents(spark):
     assert found[2].kept and found[2].text == docs[1][1] and found[2].lost_share == 0
     assert not found[3].kept and not found[3].base_failed
     assert clean_lines(df.limit(0)).count() == 0
+
+
+def test_short_sentences_with_symbols_stay(spark):
+    good = [
+        "Sales rose 5% in May.",
+        "It costs $5 or 4 $.",
+        "Only 12 % came back!",
+        "* Bring a warm coat.",
+        "## What happened next?",
+        "> He never said so.",
+        "Smith & Sons closed.",
+    ]
+    bad = ["* Home | About | Help.", "# # # Top.", "News > Local > Ferries.", "<b> 5% off! </b>"]
+    df = spark.createDataFrame([(1, "\n".join(good + bad))], "doc_id long, text string")
+    quality = clean_lines(df).first().quality
+    assert quality.text.split("\n") == good and quality.n_removed_lines == len(bad)
+    assert clean_lines(spark.createDataFrame([(1, "\n".join(good))], df.schema)).first().quality.kept
