@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from giftgrid.llm.licenses import scan_licenses
+from giftgrid.llm.licenses import BSD_DISCLAIMER, BSD_NAMES, BSD_TERMS, scan_licenses
 
 SCHEMA = "doc_id long, path string, text string, license string"
 PROSE = "The river ran past the old mill. "
@@ -33,5 +33,32 @@ def test_own_and_inherited(spark):
     }
 
 
+def test_notices_in_other_words(spark):
+    gpl = "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n"
+    bsd = BSD_TERMS.replace(". ", ".\n\n")
+    files = {
+        "mit/a.txt": (PROSE + "\nReleased under the MIT License.\n" + PROSE, "MIT"),
+        "mit/LICENSE": ("MIT License\n\nCopyright (c) 2020 Some Body\n", "MIT"),
+        "mit/sub/b.txt": (PROSE, "MIT"),
+        "gpl/COPYING": (gpl + "Everyone is permitted to copy this document.\n" + PROSE * 50, "GPL-3.0"),
+        "gpl/c.txt": (PROSE, "GPL-3.0"),
+        "x/gpl2.c": ("/*\n * Released under the terms of the GNU\n * General Public License, version 2.\n */\n", "GPL-2.0"),
+        "x/lgpl": ("The library is distributed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+        "x/agpl": ("GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3", "AGPL-3.0"),
+        "x/apache": ("Copyright 2020 Some Body. Released under the Apache License,\nversion 2.0.", "Apache-2.0"),
+        "x/mpl": ("Mozilla Public License Version 2.0\n=====", "MPL-2.0"),
+        "x/by": ("This text is licensed under CC BY 4.0", "CC-BY-4.0"),
+        "x/nc": ("Released under a Creative Commons Attribution-NonCommercial 4.0 License", "CC-BY-NC-4.0"),
+        "x/sa": ("Published under CC BY-SA 4.0", "CC-BY-SA-4.0"),
+        "bsd2/LICENSE": ("Copyright 2020 Some Body\n\n" + bsd + BSD_DISCLAIMER, "BSD-2-Clause"),
+        "bsd3/LICENSE": ("Copyright 2020 Some Body\n\n" + bsd + BSD_NAMES.replace("the copyright holder", "Some Body") + "\n\n" + BSD_DISCLAIMER, "BSD-3-Clause"),
+        "y/prose": ("Er kam mit.\nmit\nThe general public has no license.", None),
+    }
+    rows = [(i, path, text, None) for i, (path, (text, _)) in enumerate(files.items())]
+    rows += [(100 + i, f"z/{i}", PROSE + "Wir gehen mit dem Hund in the park of this town, by and under the bridge.", None) for i in range(200)]
+    found = {r.path: r.license for r in scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {path: found[path] for path in files} == {path: license for path, (_, license) in files.items()}
+
+
 def test_no_files(spark):
     assert scan_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
