@@ -372,7 +372,8 @@ def stream_ingest_landing(spark, tables_dir):
     from giftgrid.streaming import landing_stream as L
 
     source = _landing_source(tables_dir)
-    paths = L.stream_paths(spark, "ingest_landing", source)
+    # Progress saved under "ingest_landing" has one state per file and can't be resumed by line range.
+    paths = L.stream_paths(spark, "ingest_landing_ranges", source)
     L.ingest_landing(spark, source, paths)
     return L.ingested(spark, paths)
 

@@ -101,11 +101,14 @@ INGEST_SCHEMA = (
 )
 
 
+LINES_PER_STATE = 10_000
+
+
 def _first_deliveries(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per file: keep each line_no's first delivery, drop line_nos already ingested.
+    """Per range of a file's lines: keep each line_no's first delivery, drop line_nos already ingested.
 
-    The state of a file is the list of its ingested line numbers, so it is
-    bounded by the file's length.
+    The state is the list of ingested line numbers, at most ``LINES_PER_STATE``,
+    so that a long file is shared by many tasks.
     """
     seen = set(state.get[0]) if state.exists else set()
     batch = pd.concat(list(pdfs), ignore_index=True)
@@ -126,7 +129,8 @@ def ingest_landing(
 ):
     """Run the ingestion stream until the source is drained (resumes from its checkpoint)."""
     parsed = _parsed_stream(read_landing_stream(spark, source, max_files_per_trigger))
-    first = parsed.groupBy("file_name").applyInPandasWithState(
+    parsed = parsed.withColumn("line_range", F.floor(F.col("line_no") / LINES_PER_STATE))
+    first = parsed.groupBy("file_name", "line_range").applyInPandasWithState(
         _first_deliveries,
         INGEST_SCHEMA,
         "line_nos array<bigint>",

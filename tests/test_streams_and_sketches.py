@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from giftgrid import jobs
 from giftgrid.sources.landing import parse_landing_lines, typed_records
+from giftgrid.sources.schemas import LANDING_LINES
 from giftgrid.sources.tables import read_table
 from giftgrid.streaming import landing_stream as L
 from tests.conftest import tables
@@ -160,3 +162,15 @@ def test_approx_value_tiers_within_rank_error(spark):
         below = sum(1 for t in totals if t < v)
         at_most = sum(1 for t in totals if t <= v)
         assert below / n <= q + 0.001 and at_most / n >= q - 0.001
+
+
+def test_long_file_is_ingested_in_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(L, "LINES_PER_STATE", 3)
+    source = str(tmp_path / "lines")
+    paths = L.StreamPaths(str(tmp_path / "checkpoint"), str(tmp_path / "out"))
+    for day, n in ((1, 8), (2, 10)):  # the second delivery repeats the first and adds two lines
+        rows = [("donors_1.csv", i, f"{i},Donor {i},Individual", datetime(2024, 1, day)) for i in range(n)]
+        spark.createDataFrame(rows, LANDING_LINES).write.mode("append").parquet(source)
+        L.ingest_landing(spark, source, paths)
+    found = sorted((r.line_no, r.first_received_at.day) for r in L.ingested(spark, paths).collect())
+    assert found == [(i, 1 if i < 8 else 2) for i in range(10)]
