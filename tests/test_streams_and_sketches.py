@@ -146,6 +146,11 @@ def test_approx_top_donors_finds_every_heavy_hitter(spark, scale):
             assert c - error * n <= got[donor] <= c
 
 
+def test_approx_top_donors_runs_no_python(spark):
+    plan = jobs.approx_top_donors(spark, tables("sf0.01"))._jdf.queryExecution().toString()
+    assert "approx_top_k" in plan and "InPandas" not in plan
+
+
 def test_approx_value_tiers_within_rank_error(spark):
     row = jobs.approx_donor_value_tiers(spark, tables("sf0.01")).collect()[0]
     totals = sorted(
