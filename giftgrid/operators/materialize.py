@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(df: DataFrame) -> str | None:
@@ -26,3 +26,19 @@ def materialize(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df) is None:
         return df
     return df.checkpoint(eager=True)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """A folder that all executors can write to: the checkpoint folder, else the warehouse.
+
+    The warehouse is a machine-local folder unless it is set otherwise, which
+    loses results on a cluster: there, one of the two has to be configured.
+    """
+    folder = spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not spark.sparkContext.master.startswith("local") and "spark.sql.warehouse.dir" not in dict(
+        spark.sparkContext.getConf().getAll()
+    ):
+        raise ValueError("set spark.checkpoint.dir or spark.sql.warehouse.dir to a folder that all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir")
