@@ -7,6 +7,7 @@ there and returns a DataFrame.
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from giftgrid.llm.quality import clean_lines
 from giftgrid.llm.repeated_text import remove_repeated_text
 from giftgrid.llm.secrets import scan_secrets
 from giftgrid.llm.simhash import near_duplicates
+from giftgrid.llm.token_files import read_token_files, write_token_files
+from giftgrid.operators.materialize import shared_folder
 
 #: Levels of the source tree, from the root down, as SQL expressions.
 MIX_LEVELS = {
@@ -97,6 +100,13 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pack_documents(read(spark, tables_dir, "documents"), tokenizer_json(), with_ids=False)
 
 
+def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the token ids of all documents in packed files and read them back, one row per document."""
+    folder = f"{shared_folder(spark)}/token-ids-{uuid.uuid4().hex}"
+    write_token_files(read(spark, tables_dir, "documents"), folder, tokenizer_json())
+    return read_token_files(spark, folder, with_ids=False)
+
+
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     return nearest_neighbours(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)

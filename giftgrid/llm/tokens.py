@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Callable
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: New words that the tokenizer sees as one text.
-WORDS_TOGETHER = 100
+WORDS_TOGETHER = 20
+#: Marks that are a token of their own at the end of a word.
+FINAL_MARKS = ".,;:!?"
 
 
 @lru_cache(maxsize=1)
@@ -24,18 +26,22 @@ class WordCachingEncoder:
     """Encodes texts as ``Tokenizer`` does, each different word once.
 
     The pre-tokenizer always cuts before a single space between two visible
-    characters, so the ids of `` word`` are the same wherever it stands. Texts
-    with other spacing, or with an added token's string, are encoded whole.
+    characters, so the ids of `` word`` are the same wherever it stands. It cuts
+    between a letter or digit and a final punctuation mark too. Texts with other
+    spacing, or with an added token's string, are encoded whole. At most
+    ``max_words`` words are remembered, those in recent use.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 500_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 1_000_000):
         # Spark runs a task per core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.max_words = max_words
-        self.heads: dict[str, bytes] = {}
+        # Words since the last change of generation, and those of the one before it.
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.marks = dict(zip(FINAL_MARKS, self._encode(list(FINAL_MARKS))))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -49,24 +55,36 @@ class WordCachingEncoder:
             ids += [text[a:b] for a, b in zip(starts, [*starts[1:], len(text)])]
         return ids
 
-    def _learn(self, cache: dict[str, bytes], words: set[str], encode: Callable[[list[str]], list[bytes]]) -> None:
-        """Add new words, but none with white space at an end: its ids depend on what is around it."""
-        new = [w for w in words if w not in cache]
-        if len(cache) + len(new) > self.max_words:
-            cache.clear()
-            new = list(words)
-        new = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
-        cache.update(zip(new, encode(new)))
+    def _learn(self, words: set[str]) -> None:
+        """Know all of ``words`` but those with white space at an end, whose ids depend on what is around them."""
+        if len(self.words) > self.max_words // 2:
+            self.words, self.older = {}, self.words
+        new, marked = set(), []
+        for word in words.difference(self.words):
+            if word in self.older:
+                self.words[word] = self.older[word]
+            elif not word or word[0].isspace() or word[-1].isspace():
+                continue
+            elif word[-1] in self.marks and word[-2:-1].isalnum() and word.isascii():
+                marked.append(word)
+                new.add(word[:-1])
+            else:
+                new.add(word)
+        unknown = list(new.difference(self.words))
+        self.words.update(zip(unknown, self._encode_words(unknown)))
+        for word in marked:
+            self.words[word] = self.words[word[:-1]] + self.marks[word[-1]]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text; the tokenizer sees the new words of all of them at once."""
         split = [t.split(" ") for t in texts]
-        self._learn(self.heads, {words[0] for words in split}, self._encode)
-        self._learn(self.words, {w for words in split for w in words[1:]}, self._encode_words)
+        heads = self._encode([words[0] for words in split])
+        self._learn(set(chain.from_iterable(words[1:] for words in split)))
         known = []
-        for text, words in zip(texts, split):
-            ids = [self.heads.get(words[0]), *map(self.words.get, words[1:])]
-            known.append(None if None in ids or any(a in text for a in self.added) else b"".join(ids))
+        for text, words, head in zip(texts, split, heads):
+            ids = [head, *map(self.words.get, words[1:])]
+            whole = None in ids or words[0][-1:].isspace() or any(a in text for a in self.added)
+            known.append(None if whole else b"".join(ids))
         whole = iter(self._encode([t for t, ids in zip(texts, known) if ids is None]))
         return [np.frombuffer(next(whole) if ids is None else ids, np.uint32) for ids in known]
 
