@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from giftgrid.llm.collocations import mine_collocations
 from giftgrid.llm.dialogues import rotate_perspectives
 from giftgrid.llm.html_text import extract_text
 from giftgrid.llm.mixing import mix_sources
@@ -112,6 +113,11 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest_neighbours(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return mine_collocations(read(spark, tables_dir, "documents"))
+
+
 def rotated_dialogues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation as seen by each of its participants."""
     return rotate_perspectives(read(spark, tables_dir, "conversations"))
