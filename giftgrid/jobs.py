@@ -18,13 +18,14 @@ from giftgrid.plans import findings, patterns
 from giftgrid.plans import quality as Q
 from giftgrid.plans import summaries as S
 from giftgrid.plans import trends as T
+from giftgrid.plans.stored import stored_valid_tables
 from giftgrid.plans.validate import ValidTables, validate
 from giftgrid.sources.catalog import save_table
 from giftgrid.sources.tables import load_raw_tables, read_table
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> ValidTables:
-    return validate(load_raw_tables(spark, tables_dir)).valid
+    return stored_valid_tables(spark, tables_dir)
 
 
 # ---- validation ---------------------------------------------------------------

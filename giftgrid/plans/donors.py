@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from giftgrid.functions import MONEY, avg_money, money, pct, ratio, tile_from_position
 from giftgrid.operators.ranking import top_k, with_positions, with_ranks
+from giftgrid.operators.running import with_running_frames
 from giftgrid.plans.measures import (
     grand_total,
     latest_year,
@@ -70,34 +71,19 @@ def top_donors(v: ValidTables, k: int = 10) -> DataFrame:
 def donor_running_totals(v: ValidTables) -> DataFrame:
     """Every gift with the donor's running total and the mean of its last three gifts.
 
-    A donor's gifts are ordered by date, then donation_id. Donors with at most
-    ``spark.giftgrid.maxGroupRows`` gifts are ordered by one window each, which
-    gives both frames in one sort; larger donors are numbered by the bucketed
-    prefix operator and their three-gift sums are spread over a shuffle on
-    (donor, position), so a donor holding a large share of all gifts is
-    handled by many tasks.
+    A donor's gifts are ordered by date, then donation_id. A donor with a large
+    share of all gifts is divided by day, so no task holds all of them.
     """
-    g = v.donations.withColumn("_day", F.unix_date("donation_date"))
-    pos = with_positions(
-        g,
-        "_day",
-        "donation_id",
-        ["donor_id"],
-        descending=False,
-        measure="amount",
-        scale="linear",
-        trailing=3,
-    )
-    out = pos.join(v.donors, "donor_id")
-    return out.select(
+    gifts = with_running_frames(v.donations, "donor_id", "donation_date", "donation_id", "amount")
+    return gifts.join(v.donors, "donor_id").select(
         "donor_id",
         "donor_name",
         "donor_type",
         "donation_id",
         "donation_date",
         "amount",
-        money("_cum").alias("running_total"),
-        avg_money("_tsum", "_tcnt").alias("rolling_3_avg"),
+        money("running_sum").alias("running_total"),
+        avg_money("frame_sum", "frame_count").alias("rolling_3_avg"),
     )
 
 

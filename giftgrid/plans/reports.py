@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,11 +10,12 @@ from pyspark.sql import functions as F
 
 from giftgrid.plans import assignments as A
 from giftgrid.plans import donors as D
-from giftgrid.plans import findings
+from giftgrid.plans import findings, patterns
 from giftgrid.plans import quality as Q
 from giftgrid.plans import summaries as S
 from giftgrid.plans import trends as T
-from giftgrid.plans.validate import ValidTables, validate
+from giftgrid.plans.stored import input_version, stored_valid_tables
+from giftgrid.plans.validate import ValidTables
 from giftgrid.sources.catalog import (
     ensure_database,
     is_complete,
@@ -112,24 +112,14 @@ VALID_ROW_REPORTS: dict[str, Callable[[ValidTables], DataFrame]] = {
     "monthly_kpi": T.monthly_kpi,
     "monthly_growth_by_region": T.monthly_growth_by_region,
     "key_findings": findings.key_findings,
+    "gift_size_distribution": patterns.gift_size_distribution,
+    "giving_streaks": patterns.giving_streaks,
+    "assignment_funding_gap": patterns.assignment_funding_gap,
 }
 
 
 #: Changes whenever a report's rows do, so that results of older code aren't taken for finished.
-RESULTS_VERSION = "2"
-
-
-def _fingerprint(spark: SparkSession, tables_dir: str) -> str:
-    """Identity of an input snapshot: its path plus size and modification time of each file."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [RESULTS_VERSION, tables_dir]
-    for name in ("donors", "assignments", "donations"):
-        path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
-        fs = path.getFileSystem(conf)
-        for st in fs.listStatus(path):
-            parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
+RESULTS_VERSION = "3"
 
 
 def run_all_reports(
@@ -142,18 +132,8 @@ def run_all_reports(
     restarted run skips finished reports and redoes any that were cut short.
     Independent reports run as concurrent Spark jobs to keep the cluster busy.
     """
-    run = f"run_{_fingerprint(spark, tables_dir)}"
-    valid_names = {t: f"{run}__valid_{t}" for t in ("donors", "assignments", "donations")}
-    if not all(is_complete(spark, n) for n in valid_names.values()):
-        result = validate(raw)
-        save_table(result.valid.donors, valid_names["donors"])
-        save_table(result.valid.assignments, valid_names["assignments"])
-        save_table(result.valid.donations, valid_names["donations"])
-    valid = ValidTables(
-        donors=read_saved(spark, valid_names["donors"]),
-        assignments=read_saved(spark, valid_names["assignments"]),
-        donations=read_saved(spark, valid_names["donations"]),
-    )
+    run = f"run_{RESULTS_VERSION}_{input_version(spark, tables_dir)}"
+    valid = stored_valid_tables(spark, tables_dir)
     jobs: dict[str, Callable[[], DataFrame]] = {}
     for name, check in Q.QUALITY_CHECKS.items():
         jobs[name] = lambda check=check: check(raw)

@@ -23,7 +23,9 @@ from giftgrid.functions import avg_money, money, pct
 from giftgrid.functions.calendar import duration_days, month_key
 from giftgrid.functions.tiles import tile_from_position
 from giftgrid.operators.ranking import exact_percentile, top_k as first_rows, with_positions, with_ranks
-from giftgrid.plans.validate import ValidTables, validate
+from giftgrid.operators.running import with_running_frames
+from giftgrid.plans.stored import stored_valid_tables
+from giftgrid.plans.validate import ValidTables
 from giftgrid.sources.tables import RawTables, load_raw_tables, read_table
 
 # Donor type labels and their short codes; any other spelling maps to NULL.
@@ -35,7 +37,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> RawTables:
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> ValidTables:
-    return validate(load_raw_tables(spark, tables_dir)).valid
+    return stored_valid_tables(spark, tables_dir)
 
 
 def _giver_totals(g: DataFrame) -> DataFrame:
@@ -356,24 +358,16 @@ def lag(spark, tables_dir):
     return monthly.select("month", money("total").alias("total_amount"), money(F.lag("total").over(w)).alias("prev_month_amount"))
 
 
-def _donor_gift_order(spark: SparkSession, tables_dir: str, trailing: int | None = None) -> DataFrame:
-    g = _valid(spark, tables_dir).donations
-    return with_positions(
-        g, "donation_date", "donation_id", partition_cols=["donor_id"], descending=False,
-        measure="amount", trailing=trailing,
-    )
-
-
 def running_sum(spark, tables_dir):
     """Each donor's running total over gifts in date order (id breaks ties), row frame."""
-    pos = _donor_gift_order(spark, tables_dir)
-    return pos.select("donation_id", "donor_id", "donation_date", "amount", money("_cum").alias("running_total"))
+    g = with_running_frames(_valid(spark, tables_dir).donations, "donor_id", "donation_date", "donation_id", "amount")
+    return g.select("donation_id", "donor_id", "donation_date", "amount", money("running_sum").alias("running_total"))
 
 
 def moving_average(spark, tables_dir):
     """Each donor's mean of the current and two preceding gifts, in date order."""
-    pos = _donor_gift_order(spark, tables_dir, trailing=3)
-    return pos.select("donation_id", "donor_id", "donation_date", "amount", avg_money("_tsum", "_tcnt").alias("moving_avg"))
+    g = with_running_frames(_valid(spark, tables_dir).donations, "donor_id", "donation_date", "donation_id", "amount")
+    return g.select("donation_id", "donor_id", "donation_date", "amount", avg_money("frame_sum", "frame_count").alias("moving_avg"))
 
 
 def share_of_total(spark, tables_dir):
