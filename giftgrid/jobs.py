@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from giftgrid.operators.materialize import materialize
 from giftgrid.plans import assignments as A
 from giftgrid.plans import donors as D
+from giftgrid.plans import contacts as C
 from giftgrid.plans import findings, patterns
 from giftgrid.plans import quality as Q
 from giftgrid.plans import summaries as S
@@ -423,3 +424,18 @@ def assignment_funding_gap(spark, tables_dir):
 
 def medal_standings(spark, tables_dir):
     return patterns.medal_standings(read_table(spark, tables_dir, "medals"))
+
+
+# ---- contacts with donors -----------------------------------------------------
+
+
+def campaign_attribution(spark, tables_dir):
+    return C.campaign_attribution(_valid(spark, tables_dir), read_table(spark, tables_dir, "contacts"))
+
+
+def time_to_first_gift(spark, tables_dir):
+    return C.time_to_first_gift(_valid(spark, tables_dir), read_table(spark, tables_dir, "contacts"))
+
+
+def appeal_uplift(spark, tables_dir):
+    return C.appeal_uplift(_valid(spark, tables_dir), read_table(spark, tables_dir, "contacts"))

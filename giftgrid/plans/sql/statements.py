@@ -472,7 +472,53 @@ FROM t
 """
 
 # Analyses with a reference statement, by query name.
+USABLE_CONTACTS = f"""contacts_ok AS (
+  SELECT contact_id, donor_id, contact_date, campaign, {_std('channel')} AS channel FROM (SELECT DISTINCT * FROM contacts)
+  WHERE contact_id IN (SELECT contact_id FROM (SELECT DISTINCT * FROM contacts) GROUP BY 1 HAVING count(*) = 1)
+    AND donor_id IS NOT NULL AND contact_date IS NOT NULL AND campaign IS NOT NULL AND channel IS NOT NULL)"""
+
+CAMPAIGN_ATTRIBUTION_SQL = _with(f"""
+SELECT campaign, channel, CAST(sum(c) AS BIGINT) AS num_contacts, count(DISTINCT donor_id) AS num_donors,
+       count(donation_id) AS num_donations, {_money('coalesce(sum(amount), 0)')} AS total_amount
+FROM (SELECT campaign, channel, 1 AS c, NULL AS donor_id, NULL AS donation_id, NULL AS amount FROM contacts_ok
+      UNION ALL SELECT campaign, channel, 0, donor_id, donation_id, amount FROM credited)
+GROUP BY campaign, channel
+""", USABLE_CONTACTS, """credited AS (
+  SELECT g.*, c.campaign, c.channel FROM v_donations g LEFT JOIN contacts_ok c
+    ON c.donor_id = g.donor_id AND c.contact_date <= g.donation_date
+  QUALIFY row_number() OVER (PARTITION BY donation_id ORDER BY contact_date DESC NULLS LAST, contact_id DESC) = 1)""")
+
+TIME_TO_FIRST_GIFT_SQL = _with(f"""
+SELECT strftime(met, '%Y-%m') AS month, count(*) FILTER (days < 0) AS gave_before,
+       count(*) FILTER (days >= 0 OR days IS NULL) AS num_donors, count(*) FILTER (days >= 0) AS num_converted,
+       {_pct('count(*) FILTER (days >= 0)', 'count(*) FILTER (days >= 0 OR days IS NULL)')} AS conversion_pct,
+       CAST(median(days) FILTER (days >= 0) AS DOUBLE) AS median_days
+FROM first_days GROUP BY month
+""", USABLE_CONTACTS, """first_days AS (
+  SELECT met, date_diff('day', met, gave) AS days
+  FROM (SELECT donor_id, min(contact_date) AS met FROM contacts_ok GROUP BY donor_id) JOIN v_donors USING (donor_id)
+  LEFT JOIN (SELECT donor_id, min(donation_date) AS gave FROM v_donations GROUP BY donor_id) USING (donor_id))""")
+
+APPEAL_UPLIFT_SQL = _with(f"""
+SELECT campaign, count(*) FILTER (asked) AS num_contacted, count(*) FILTER (asked AND gave) AS contacted_gave,
+       count(*) FILTER (NOT asked) AS num_others, count(*) FILTER (NOT asked AND gave) AS others_gave,
+       {_pct('count(*) FILTER (asked AND gave)', 'count(*) FILTER (asked)')} AS contacted_pct,
+       {_pct('count(*) FILTER (NOT asked AND gave)', 'count(*) FILTER (NOT asked)')} AS others_pct,
+       {_pct('count(*) FILTER (asked AND gave) * count(*) FILTER (NOT asked) - count(*) FILTER (NOT asked AND gave) * count(*) FILTER (asked)',
+             'count(*) FILTER (asked) * count(*) FILTER (NOT asked)')} AS uplift_points
+FROM on_file GROUP BY campaign
+""", USABLE_CONTACTS, """spans AS (
+  SELECT campaign, min(contact_date) AS a, max(contact_date) + 30 AS b FROM contacts_ok GROUP BY campaign)""", """on_file AS (
+  SELECT s.campaign,
+         CASE WHEN m.donor_id IS NOT NULL THEN (s.campaign, m.donor_id) IN (SELECT (campaign, donor_id) FROM contacts_ok) END AS asked,
+         (s.campaign, m.donor_id) IN (SELECT (campaign, donor_id) FROM spans JOIN v_donations ON donation_date BETWEEN a AND b) AS gave
+  FROM spans s LEFT JOIN (SELECT donor_id, min(contact_date) AS met FROM contacts_ok SEMI JOIN v_donors USING (donor_id)
+                          GROUP BY donor_id) m ON met < a)""")
+
 REFERENCE_SQL = {
+    "campaign_attribution": CAMPAIGN_ATTRIBUTION_SQL,
+    "time_to_first_gift": TIME_TO_FIRST_GIFT_SQL,
+    "appeal_uplift": APPEAL_UPLIFT_SQL,
     "validate_constraints": VALIDATION_REPORT_SQL,
     "null_audit": NULL_AUDIT_SQL,
     "inverted_date_ranges": INVERTED_DATE_RANGES_SQL,

@@ -37,6 +37,16 @@ DONATIONS = T.StructType(
     ]
 )
 
+CONTACTS = T.StructType(
+    [
+        T.StructField("contact_id", T.LongType()),
+        T.StructField("donor_id", T.LongType()),
+        T.StructField("contact_date", T.DateType()),
+        T.StructField("campaign", T.StringType()),
+        T.StructField("channel", T.StringType()),
+    ]
+)
+
 LANDING_LINES = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -80,6 +90,7 @@ TABLE_SCHEMAS = {
     "donors": DONORS,
     "assignments": ASSIGNMENTS,
     "donations": DONATIONS,
+    "contacts": CONTACTS,
     "landing_lines": LANDING_LINES,
     "medals": MEDALS,
 }

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-TABLES = ("donors", "assignments", "donations", "landing_lines", "medals")
+TABLES = ("donors", "assignments", "donations", "contacts", "landing_lines", "medals")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
