@@ -439,3 +439,37 @@ def time_to_first_gift(spark, tables_dir):
 
 def appeal_uplift(spark, tables_dir):
     return C.appeal_uplift(_valid(spark, tables_dir), read_table(spark, tables_dir, "contacts"))
+
+
+# ---- more on donors, assignments and deliveries ----------------------------------
+
+
+def donor_upgrade_paths(spark, tables_dir):
+    return D.donor_upgrade_paths(_valid(spark, tables_dir))
+
+
+def region_year_retention(spark, tables_dir):
+    return D.region_year_retention(_valid(spark, tables_dir))
+
+
+def portfolio_workload(spark, tables_dir):
+    return A.portfolio_workload(_valid(spark, tables_dir))
+
+
+def assignment_history(spark, tables_dir):
+    """Store every version of each assignment's record and return them."""
+    from giftgrid.plans.landing import assignment_history as history
+
+    return save_table(history(read_table(spark, tables_dir, "assignments"), _parsed(spark, tables_dir)), "assignment_history")
+
+
+def delivery_reconciliation(spark, tables_dir):
+    from giftgrid.plans.landing import delivery_reconciliation as f
+
+    return f(read_table(spark, tables_dir, "landing_lines"))
+
+
+def gift_reporting_lag(spark, tables_dir):
+    from giftgrid.plans.landing import gift_reporting_lag as f
+
+    return f(_parsed(spark, tables_dir))

@@ -178,3 +178,33 @@ def assignment_dashboard(v: ValidTables) -> DataFrame:
         "num_donations",
         coverage("total_raised", "budget").alias("budget_coverage_pct"),
     )
+
+
+def portfolio_workload(v: ValidTables) -> DataFrame:
+    """Assignments that run in each region and month, their budget, and the busiest day.
+
+    Starts and ends are counted per region and day and added up over time, so
+    no task holds the assignments of a region.
+    """
+    a = v.assignments.where("start_date <= end_date")
+    month = F.explode(F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    months = a.select("region", month, F.abs("budget").alias("budget")).groupBy("region", "month").agg(
+        F.count("*").alias("num_running"), F.coalesce(F.sum("budget"), F.lit(0)).cast("decimal(25,2)").alias("running_budget")
+    )
+    changes = a.select("region", F.col("start_date").alias("day"), F.lit(1).alias("n")).unionByName(
+        a.select("region", F.date_add("end_date", 1).alias("day"), F.lit(-1).alias("n"))
+    )
+    # The count changes on few days; each month's first day carries it over.
+    days = changes.groupBy("region", "day").agg(F.sum("n").alias("n")).unionByName(months.select("region", F.col("month").alias("day"), F.lit(0).alias("n")))
+    days = days.groupBy("region", "day").agg(F.sum("n").alias("n"))
+    so_far = Window.partitionBy("region").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    busiest = F.max(F.struct("running", (-F.unix_date("day")).alias("_back"), "day"))
+    peaks = days.select("region", "day", F.sum("n").over(so_far).alias("running")).groupBy("region", F.trunc("day", "month").alias("month")).agg(busiest.alias("peak"))
+    return months.join(peaks, ["region", "month"]).select(
+        "region",
+        F.date_format("month", "yyyy-MM").alias("month"),
+        "num_running",
+        "running_budget",
+        F.col("peak.running").alias("peak_running"),
+        F.col("peak.day").alias("peak_date"),
+    )

@@ -381,3 +381,39 @@ def region_donor_type_totals(v: ValidTables) -> DataFrame:
         )
         .orderBy("region", "donor_type")
     )
+
+
+def donor_upgrade_paths(v: ValidTables) -> DataFrame:
+    """Moves of givers between value segments from one calendar year to the next.
+
+    Each year's givers are ordered by what they gave in it, then donor_id, and
+    split into four segments of equal size, 1 being the highest.
+    """
+    years = with_positions(per_donor_year(v.donations), "total", "donor_id", ["year"], descending=True)
+    years = years.select("donor_id", "year", tile_from_position("_pos", "_n", 4).alias("to_segment"))
+    in_time = Window.partitionBy("donor_id").orderBy("year")
+    moves = years.select("*", F.lag("to_segment").over(in_time).alias("from_segment"), F.lag("year").over(in_time).alias("_before"))
+    moves = moves.where(F.col("_before") == F.col("year") - 1)
+    movement = (
+        F.when(F.col("to_segment") < F.col("from_segment"), "up").when(F.col("to_segment") > F.col("from_segment"), "down").otherwise("same")
+    )
+    return moves.groupBy("from_segment", "to_segment").agg(F.count("*").alias("num_moves")).select(
+        "from_segment", "to_segment", movement.alias("movement"), "num_moves"
+    )
+
+
+def region_year_retention(v: ValidTables) -> DataFrame:
+    """Givers of each retention class per region and year, and what they gave there.
+
+    A giver has one class, from all gifts, and counts in every region and year
+    that got one of them. Gifts are reduced per giver, assignment and year first.
+    """
+    gifts = v.donations.groupBy("donor_id", "assignment_id", F.year("donation_date").alias("donation_year")).agg(F.sum("amount").alias("total"))
+    gifts = gifts.join(v.assignments.select("assignment_id", "region"), "assignment_id")
+    givers = gifts.groupBy("region", "donation_year", "donor_id").agg(F.sum("total").alias("total"))
+    classes = givers.join(retention_classes(v).select("donor_id", "retention_status"), "donor_id")
+    counts = classes.groupBy("region", "donation_year", "retention_status").agg(F.count("*").alias("num_donors"), F.sum("total").alias("total"))
+    everyone = F.sum("num_donors").over(Window.partitionBy("region", "donation_year"))
+    return counts.withColumn("_all", everyone).select(
+        "region", "donation_year", "retention_status", "num_donors", money("total").alias("total_amount"), pct("num_donors", "_all").alias("pct_of_donors")
+    )

@@ -515,7 +515,43 @@ FROM on_file GROUP BY campaign
   FROM spans s LEFT JOIN (SELECT donor_id, min(contact_date) AS met FROM contacts_ok SEMI JOIN v_donors USING (donor_id)
                           GROUP BY donor_id) m ON met < a)""")
 
+DONOR_UPGRADE_PATHS_SQL = _with("""
+SELECT a.seg AS from_segment, b.seg AS to_segment,
+       CASE WHEN b.seg < a.seg THEN 'up' WHEN b.seg > a.seg THEN 'down' ELSE 'same' END AS movement, count(*) AS num_moves
+FROM yearly a JOIN yearly b ON a.donor_id = b.donor_id AND b.y = a.y + 1 GROUP BY ALL
+""", """yearly AS (
+  SELECT donor_id, y, ntile(4) OVER (PARTITION BY y ORDER BY total DESC, donor_id)::INT AS seg
+  FROM (SELECT donor_id, year(donation_date) AS y, sum(amount) AS total FROM v_donations GROUP BY ALL))""")
+
+REGION_YEAR_RETENTION_SQL = _with(f"""
+SELECT region, y::INT AS donation_year, status AS retention_status, count(DISTINCT donor_id) AS num_donors,
+       {_money('sum(amount)')} AS total_amount,
+       {_pct('count(DISTINCT donor_id)', 'any_value(everyone)')} AS pct_of_donors
+FROM (SELECT *, (SELECT count(DISTINCT donor_id) FROM classed o WHERE o.region = c.region AND o.y = c.y) AS everyone FROM classed c)
+GROUP BY ALL
+""", """classes AS (
+  SELECT donor_id, CASE WHEN count(DISTINCT year(donation_date)) > 1 THEN 'Recurring'
+                        WHEN max(year(donation_date)) = (SELECT max(year(donation_date)) FROM v_donations) THEN 'New'
+                        ELSE 'Lapsed' END AS status
+  FROM v_donations GROUP BY donor_id)""", """classed AS (
+  SELECT region, year(donation_date) AS y, status, donor_id, amount
+  FROM v_donations JOIN v_assignments USING (assignment_id) JOIN classes USING (donor_id))""")
+
+PORTFOLIO_WORKLOAD_SQL = _with("""
+SELECT region, strftime(m, '%Y-%m') AS month, num_running, CAST(running_budget AS DECIMAL(25,2)) AS running_budget, peak_running, peak_date
+FROM (SELECT region, date_trunc('month', day) AS m, max(n) AS peak_running, min(day) FILTER (n = top) AS peak_date
+      FROM (SELECT *, max(n) OVER (PARTITION BY region, date_trunc('month', day)) AS top FROM daily) GROUP BY ALL)
+JOIN (SELECT region, date_trunc('month', day) AS m, count(DISTINCT assignment_id) AS num_running,
+             coalesce(sum(abs(budget)) FILTER (day = greatest(start_date, date_trunc('month', day))), 0) AS running_budget
+      FROM days GROUP BY ALL) USING (region, m)
+""", """days AS (
+  SELECT *, CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS day FROM v_assignments WHERE start_date <= end_date)""",
+    "daily AS (SELECT region, day, count(*) AS n FROM days GROUP BY ALL)")
+
 REFERENCE_SQL = {
+    "donor_upgrade_paths": DONOR_UPGRADE_PATHS_SQL,
+    "region_year_retention": REGION_YEAR_RETENTION_SQL,
+    "portfolio_workload": PORTFOLIO_WORKLOAD_SQL,
     "campaign_attribution": CAMPAIGN_ATTRIBUTION_SQL,
     "time_to_first_gift": TIME_TO_FIRST_GIFT_SQL,
     "appeal_uplift": APPEAL_UPLIFT_SQL,
