@@ -463,6 +463,14 @@ def assignment_history(spark, tables_dir):
     return save_table(history(read_table(spark, tables_dir, "assignments"), _parsed(spark, tables_dir)), "assignment_history")
 
 
+def refresh_warehouse(spark, tables_dir):
+    """Apply all deliveries, publish the warehouse as one release, and return how each month was restated."""
+    from giftgrid.plans.warehouse import refresh_warehouse as refresh
+
+    lines = read_table(spark, tables_dir, "landing_lines")
+    return refresh(load_raw_tables(spark, tables_dir), _valid(spark, tables_dir).donations, lines)
+
+
 def delivery_reconciliation(spark, tables_dir):
     from giftgrid.plans.landing import delivery_reconciliation as f
 
