@@ -374,8 +374,8 @@ def stream_ingest_landing(spark, tables_dir):
     from giftgrid.streaming import landing_stream as L
 
     source = _landing_source(tables_dir)
-    # Progress saved under "ingest_landing" has one state per file and can't be resumed by line range.
-    paths = L.stream_paths(spark, "ingest_landing_ranges", source)
+    # Progress saved under "ingest_landing_ranges" doesn't know when lines were received.
+    paths = L.stream_paths(spark, "ingest_landing_times", source)
     L.ingest_landing(spark, source, paths)
     return L.ingested(spark, paths)
 
@@ -402,7 +402,7 @@ def stream_late_gift_cutoff(spark, tables_dir):
     from giftgrid.streaming import landing_stream as L
 
     source = _landing_source(tables_dir)
-    paths = L.stream_paths(spark, "late_gift_cutoff", source)
+    paths = L.stream_paths(spark, "late_gift_first_records", source)
     L.late_cutoff_stream(spark, source, paths)
     return L.late_cutoff_result(spark, paths)
 

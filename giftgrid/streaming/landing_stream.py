@@ -49,6 +49,17 @@ class StreamPaths:
 
 
 def stream_paths(spark: SparkSession, job: str, source: str) -> StreamPaths:
+    """Where ``job`` keeps its progress over ``source``.
+
+    A folder is taken to gain files, so its progress goes on. A single file
+    can only be replaced: its size and time of change are part of the name,
+    and a new state of it is read from the start.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        status = fs.getFileStatus(path)
+        source = f"{source}:{status.getLen()}:{status.getModificationTime()}"
     key = hashlib.sha256(source.encode()).hexdigest()[:12]
     root = f"{output_root(spark)}/streams/{job}_{key}"
     return StreamPaths(f"{root}/_checkpoint", root)
@@ -105,18 +116,20 @@ LINES_PER_STATE = 10_000
 
 
 def _first_deliveries(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per range of a file's lines: keep each line_no's first delivery, drop line_nos already ingested.
+    """Per range of a file's lines: give out each line's first delivery, and any earlier one that comes later.
 
-    The state is the list of ingested line numbers, at most ``LINES_PER_STATE``,
-    so that a long file is shared by many tasks.
+    The state holds the ingested line numbers and when they were received, at
+    most ``LINES_PER_STATE``, so that a long file is shared by many tasks.
     """
-    seen = set(state.get[0]) if state.exists else set()
+    seen = dict(zip(*state.get)) if state.exists else {}
     batch = pd.concat(list(pdfs), ignore_index=True)
     batch = batch.sort_values(["received_at", "line_no"]).drop_duplicates("line_no", keep="first")
-    fresh = batch[~batch["line_no"].isin(seen)]
-    if len(fresh):
-        state.update((sorted(seen | set(int(x) for x in fresh["line_no"])),))
-    yield fresh.rename(columns={"received_at": "first_received_at"})[
+    received = [pd.Timestamp(at).value // 1000 for at in batch["received_at"]]
+    fresh = [line not in seen or at < seen[line] for line, at in zip(batch["line_no"], received)]
+    if any(fresh):
+        seen.update({int(line): at for line, at, new in zip(batch["line_no"], received, fresh) if new})
+        state.update((list(seen), list(seen.values())))
+    yield batch[fresh].rename(columns={"received_at": "first_received_at"})[
         ["file_name", "line_no", "first_received_at", "target_table", "parsed", "reason", "fields"]
     ]
 
@@ -133,7 +146,7 @@ def ingest_landing(
     first = parsed.groupBy("file_name", "line_range").applyInPandasWithState(
         _first_deliveries,
         INGEST_SCHEMA,
-        "line_nos array<bigint>",
+        "line_nos array<bigint>, received_us array<bigint>",
         "append",
         GroupStateTimeout.NoTimeout,
     )
@@ -152,10 +165,13 @@ def ingest_landing(
 
 
 def ingested(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """One row per line of a file, as first delivered."""
     df = read_changelog(spark, paths.table("ingested"))
     if df is None:
         return spark.createDataFrame([], INGEST_SCHEMA)
-    return df.drop("batch_id")
+    values = [c for c in df.columns if c not in ("file_name", "line_no", "batch_id")]
+    first = df.groupBy("file_name", "line_no").agg(F.min_by(F.struct(*values), "first_received_at").alias("_first"))
+    return first.select("file_name", "line_no", "_first.*")
 
 
 # ---- feed gifts with corrections --------------------------------------------------
@@ -315,66 +331,39 @@ def donor_totals_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 # ---- on-time cut-off ------------------------------------------------------------------
 
 
-def _first_gift(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per donation_id: emit the earliest delivery once; later deliveries are ignored."""
-    cols = ["month", "on_time", "amount"]
-    if state.exists:
-        yield pd.DataFrame(columns=cols)
-        return
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    first = batch.sort_values(["received_at", "file_name", "line_no"]).iloc[0]
-    state.update((True,))
-    yield pd.DataFrame({"month": [first["month"]], "on_time": [bool(first["on_time"])], "amount": [first["amount"]]})
-
-
 def late_cutoff_stream(
     spark: SparkSession, source: str, paths: StreamPaths, max_files_per_trigger: int | None = None
 ):
+    """Append each batch's first record per gift to a log.
+
+    Spark keeps no state for it, so none has to expire: whether a record is on
+    time depends on the record alone, and the log decides which one counts.
+    """
     parsed = _parsed_stream(read_landing_stream(spark, source, max_files_per_trigger))
-    gifts = _feed_gifts(parsed)
     cutoff_day = F.date_add(F.last_day("donation_date"), LATENESS_DAYS + 1)
     on_time = F.unix_micros("received_at") < F.unix_date(cutoff_day).cast("long") * F.lit(86_400_000_000)
-    gifts = gifts.select(
-        "donation_id",
-        "received_at",
-        "file_name",
-        "line_no",
-        "amount",
-        F.date_format("donation_date", "yyyy-MM").alias("month"),
-        on_time.alias("on_time"),
-    )
-    first = gifts.groupBy("donation_id").applyInPandasWithState(
-        _first_gift,
-        "month string, on_time boolean, amount decimal(10,2)",
-        "seen boolean",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    per_month = first.groupBy("month").agg(
-        F.count_if("on_time").alias("on_time_donations"),
-        F.sum(F.when(F.col("on_time"), F.col("amount"))).alias("on_time_total"),
-        F.count_if(~F.col("on_time")).alias("late_donations"),
+    record = F.struct(
+        "received_at", "file_name", "line_no", "amount", F.date_format("donation_date", "yyyy-MM").alias("month"), on_time.alias("on_time")
     )
+    gifts = _feed_gifts(parsed).select("donation_id", record.alias("record"))
 
-    writer = (
-        per_month.writeStream.outputMode("update")
-        .foreachBatch(_changelog_sink(paths, "cutoff"))
-        .option("checkpointLocation", paths.checkpoint)
-    )
-    return _run(writer)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch.groupBy("donation_id").agg(F.min("record").alias("record")), paths.table("first_records"), batch_id)
+
+    return _run(gifts.writeStream.foreachBatch(sink).option("checkpointLocation", paths.checkpoint))
 
 
 def late_cutoff_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Per month: gifts whose earliest delivery was on time, and the number of the others."""
     schema = "month string, on_time_donations bigint, on_time_total decimal(20,2), late_donations bigint"
-    log = read_changelog(spark, paths.table("cutoff"))
+    log = read_changelog(spark, paths.table("first_records"))
     if log is None:
         return spark.createDataFrame([], schema)
-    latest = _latest(log, ["month"], ["on_time_donations", "on_time_total", "late_donations"])
-    return latest.select(
-        "month",
-        F.col("on_time_donations").cast("long"),
-        money(F.coalesce(F.col("on_time_total"), F.lit(0))).alias("on_time_total"),
-        F.col("late_donations").cast("long"),
+    first = log.groupBy("donation_id").agg(F.min("record").alias("record")).select("record.*")
+    return first.groupBy("month").agg(
+        F.count_if("on_time").alias("on_time_donations"),
+        money(F.coalesce(F.sum(F.when(F.col("on_time"), F.col("amount"))), F.lit(0))).alias("on_time_total"),
+        F.count_if(~F.col("on_time")).alias("late_donations"),
     ).orderBy("month")
 
 
