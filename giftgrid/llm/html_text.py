@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(?P<close>/)?(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)>?",
+    r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(?P<close>/)?(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|$)|'[^']*+(?:'|$))?+)*+)>?",
     re.DOTALL,
 )
 #: Content that is text up to the closing tag.
@@ -57,10 +59,12 @@ SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
 class Node:
-    __slots__ = ("tag", "hidden", "children")
+    __slots__ = ("tag", "hidden", "children", "columns", "rows")
 
     def __init__(self, tag: str, hidden: bool = False):
         self.tag, self.hidden, self.children = tag, hidden, []
+        # How many of them a table cell takes.
+        self.columns = self.rows = 1
 
 
 def attributes(text: str | None) -> dict[str, str]:
@@ -71,6 +75,12 @@ def attributes(text: str | None) -> dict[str, str]:
     return found
 
 
+def _span(value: str | None, most: int) -> int:
+    """The number at the start of an attribute, 1 if there is none."""
+    number = re.match(r"\s*(\d{1,9})", value or "", re.ASCII)
+    return min(max(int(number[1]), 1), most) if number else 1
+
+
 def build_tree(page: str) -> Node:
     """The page's elements and texts, with implied end tags put in."""
     root = Node("html")
@@ -134,6 +144,8 @@ def build_tree(page: str) -> Node:
         has = attributes(m["attrs"])
         node = Node(tag, tag in HIDDEN_TAGS or "hidden" in has or bool(HIDING_STYLE.search(has.get("style", ""))))
         stack[-1].children.append(node)
+        if tag in ("td", "th"):
+            node.columns, node.rows = _span(has.get("colspan"), 1000), _span(has.get("rowspan"), 65534)
         if tag == "img":
             node.children.append(has.get("alt", ""))
         elif tag in RAW:
@@ -200,31 +212,43 @@ def _strays(table: Node) -> Iterator[Node | str]:
             yield from _strays(child)
 
 
-def _render_table(table: Node, page: Page) -> None:
-    """Captions and stray text first, then the rows with cells padded to the width of their column."""
-    render(Node("div"), page, list(_strays(table)))
-    grid = []
-    for row in _rows(table):
-        cells = [c for c in row.children if isinstance(c, Node) and not c.hidden and c.tag in ("td", "th")]
-        rest = [c for c in row.children if not (isinstance(c, Node) and c.tag in ("td", "th"))]
-        render(Node("div"), page, rest)
-        grid.append([render_text(Node("div"), c.children).split("\n") for c in cells])
-    widths: list[int] = []
-    for cells in grid:
-        for k, lines in enumerate(cells):
-            widths[k:] = [max([*widths[k : k + 1], *map(len, lines)]), *widths[k + 1 :]]
-    for cells in grid:
-        for line in range(max(map(len, cells), default=0)):
-            texts = [(c[line] if line < len(c) else "").ljust(w) for c, w in zip(cells, widths)]
-            if any(t.strip() for t in texts):
-                page.block(0)
-                page.text("  ".join(texts).rstrip(), keep=True)
-
-
-def render(node: Node, page: Page, children: list | None = None) -> None:
+def _lay_out(rows: list[list[tuple[Node, str]]]) -> Iterator[str]:
+    """The lines of a table whose cells stand under each other; wide and high cells keep their room."""
+    placed: list[list[tuple[int, int, list[str]]]] = []
+    taken: dict[int, int] = {}  # columns into which cells of earlier rows reach, and for how many rows
+    for cells in rows:
+        at, own, below = 0, [], {c: n - 1 for c, n in taken.items() if n > 1}
+        for cell, text in cells:
+            while at in taken:
+                at += 1
+            own.append((at, at + cell.columns, text.split("\n")))
+            if cell.rows > 1:
+                below.update(dict.fromkeys(range(at, at + cell.columns), cell.rows - 1))
+            at += cell.columns
+        placed.append(own)
+        taken = below
+    # Only columns in which a cell begins take room.
+    starts = sorted({start for own in placed for start, _, _ in own})
+    widths = [0] * len(starts)
+    spans = [(bisect_left(starts, a), bisect_left(starts, b), max(map(len, lines))) for own in placed for a, b, lines in own]
+    for first, end, width in sorted(spans, key=lambda s: s[1] - s[0]):
+        widths[end - 1] += max(0, width - sum(widths[first:end]) - 2 * (end - first - 1))
+    left = dict(zip(starts, accumulate((w + 2 for w in widths), initial=0)))
+    for own in placed:
+        for k in range(max((len(lines) for _, _, lines in own), default=0)):
+            line = ""
+            for start, _, lines in own:
+                if k < len(lines) and lines[k]:
+                    line = line.ljust(left[start]) + lines[k]
+            if line.strip():
+                yield line.rstrip()
+
+
+def render(node: Node, page: Page) -> None:
     """Write what is visible of ``node``; a stack of work instead of recursion bears any depth."""
-    work: list[tuple] = [("open", node, False, children)]
+    work: list[tuple] = [("open", node, False, None)]
     numbers: list[int | None] = []
+    outside: list[tuple[Page, list[int | None]]] = []  # what goes on after the cells under way
     while work:
         step, item, pre, own = work.pop()
         if step == "text":
@@ -236,6 +260,19 @@ def render(node: Node, page: Page, children: list | None = None) -> None:
                 page.indent = page.indent[:-2]
             page.block(BLOCKS[item.tag])
             continue
+        if step == "cell":
+            outside.append((page, numbers))
+            page, numbers = Page(), []
+            continue
+        if step == "end of cell":
+            own.append((item, page.whole()))
+            page, numbers = outside.pop()
+            continue
+        if step == "rows":
+            for line in _lay_out(own):
+                page.block(0)
+                page.text(line, keep=True)
+            continue
         if item.hidden:
             continue
         tag = item.tag
@@ -249,7 +286,17 @@ def render(node: Node, page: Page, children: list | None = None) -> None:
                 page.indent += "  "
             work.append(("close", item, pre, None))
         if tag == "table":
-            _render_table(item, page)
+            # Captions and stray text first, then the rows with their cells under each other.
+            grid: list[list[tuple[Node, str]]] = []
+            steps = [("open", Node("div"), False, list(_strays(item)))]
+            for row in _rows(item):
+                is_cell = [isinstance(c, Node) and c.tag in ("td", "th") for c in row.children]
+                steps.append(("open", Node("div"), False, [c for c, cell in zip(row.children, is_cell) if not cell]))
+                grid.append([])
+                for c, cell in zip(row.children, is_cell):
+                    if cell and not c.hidden:
+                        steps += [("cell", c, False, None), ("open", Node("div"), False, c.children), ("end of cell", c, False, grid[-1])]
+            work += reversed([*steps, ("rows", item, False, grid)])
             continue
         if tag == "li":
             mark = "-"
@@ -262,17 +309,13 @@ def render(node: Node, page: Page, children: list | None = None) -> None:
             work.append(("text", child, pre, None) if isinstance(child, str) else ("open", child, pre, None))
 
 
-def render_text(node: Node, children: list | None = None) -> str:
+def html_to_text(text: str | None) -> str:
+    """All visible text of a page; empty for NULL."""
     page = Page()
-    render(node, page, children)
+    render(build_tree(text or ""), page)
     return page.whole()
 
 
-def html_to_text(page: str | None) -> str:
-    """All visible text of a page; empty for NULL."""
-    return render_text(build_tree(page or ""))
-
-
 def extract_text(pages: DataFrame, html_col: str = "html", into: str = "text") -> DataFrame:
     """``pages`` with the visible text of ``html_col`` in the column ``into``.
 

@@ -34,6 +34,12 @@ from giftgrid.llm.html_text import extract_text, html_to_text
         ("<img alt='A cat'> sat", "A cat sat"),
         ("<p title='a>b'>ok", "ok"),
         ("<script>never closed <p>x", ""),
+        ("<p title=it's>Hello</p><a title='it's'>you</a> 'there'", "Hello\n\nyou 'there'"),
+        ("<a href = \"x>y\" b='>'>z", "z"),
+        ("<table><tr><th colspan=2>Both<th>Last<tr><td>a<td>b<td>c</table>", "Both  Last\na  b  c"),
+        ("<table><tr><th colspan=2>Long heading<th>N<tr><td>a<td>b<td>c</table>", "Long heading  N\na  b          c"),
+        ("<table><tr><td rowspan=2>x<td>1<tr><td>2<tr><td>y<td colspan=junk>3</table>", "x  1\n   2\ny  3"),
+        ("<table><tr><td colspan=99999>wide<td>z</table>", "wide  z"),
         ("<head><meta charset=x><body>text", "text"),
     ],
 )
@@ -44,6 +50,7 @@ def test_layout(page, text):
 def test_any_depth_and_length():
     assert html_to_text("<div>" * 50_000 + "deep") == "deep"
     assert len(html_to_text("<p>word</p>" * 50_000).split()) == 50_000
+    assert html_to_text("<table><tr><td>" * 3000 + "deep") == "deep"
 
 
 def test_table_of_pages(spark):
