@@ -23,11 +23,13 @@ NAMES = {
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
     "BSD-2-Clause": ["the BSD 2-Clause License", "the Simplified BSD License"],
     "BSD-3-Clause": ["the BSD 3-Clause License", "the New BSD License"],
+    "CC0-1.0": ["CC0 1.0", "the Creative Commons Zero v1.0 Universal License"],
     "CC-BY-4.0": ["CC BY 4.0", "the Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "the Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "the Creative Commons Attribution-ShareAlike 4.0 International License"],
     "GPL-2.0": ["the GNU General Public License, version 2", "GPL v2"],
     "GPL-3.0": ["the GNU General Public License, version 3", "GPL v3"],
+    "ISC": ["the ISC License"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1", "LGPL v2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "LGPL v3"],
     "MIT": ["the MIT License"],
@@ -43,6 +45,10 @@ WORDINGS = [
     "This project is licensed under {}",
     "This software is released under {}",
 ]
+#: Lines that name a licence by its identifier.
+TAGS = ["SPDX-License-Identifier: {}", "License: {}", "{} licensed", "Licensed under {}"]
+#: What may follow the identifier of a GNU licence.
+VERSIONS = ["", "-only", "-or-later"]
 GNU_NOTICE = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the {} as published by "
     "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
@@ -79,6 +85,10 @@ TEXTS = {
     "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license", BSD_NAMES, BSD_TERMS + BSD_NAMES + BSD_DISCLAIMER],
     "GPL-2.0": ["GNU General Public License Version 2, June 1991", GNU_NOTICE.format("GNU General Public License", 2)],
     "GPL-3.0": ["GNU General Public License Version 3, 29 June 2007", GNU_NOTICE.format("GNU General Public License", 3)],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
     "LGPL-2.1": ["GNU Lesser General Public License Version 2.1, February 1999", GNU_NOTICE.format("GNU Lesser General Public License", 2.1)],
     "LGPL-3.0": ["GNU Lesser General Public License Version 3, 29 June 2007", GNU_NOTICE.format("GNU Lesser General Public License", 3)],
     "MIT": [
@@ -96,11 +106,15 @@ TEXTS = {
 }
 #: What texts are compared with. Several wordings of one licence are separate templates.
 TEMPLATES = {
-    license: [wording.format(name) for name in names for wording in WORDINGS] + TEXTS.get(license, [])
+    license: [wording.format(name) for name in names for wording in WORDINGS]
+    + [tag.format(license + version) for tag in TAGS for version in (VERSIONS if "GPL" in license else [""])]
+    + TEXTS.get(license, [])
     for license, names in NAMES.items()
 }
+#: A passage that says this states no licence, whatever it is like.
+DENIAL = r"(?i)\b(?:not|never|no longer)\s+(?:\w+\s+){0,2}(?:licen[sc]ed|released|distributed|available|covered)\s+(?:\w+\s+){0,4}?(?:under|by)\b"
 #: Between blocks stand lines without a letter or digit, as in comments.
-BLANK_LINES = r"\n(?:[^\p{L}\p{N}\n]*+\n)+"
+BLANK_LINES = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"
 SENTENCE_END = r"(?<=[.:;])\s+"
 NOT_TERM = "[^a-z0-9]+"
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying)(\.[a-z]+)?$"
@@ -172,7 +186,7 @@ def own_licenses(
 
     lines = texts.where(F.col("text").rlike(cues)).select(
         "id",
-        F.posexplode(F.filter(passages(F.col("text"), F.col("is_license")), lambda x: x.rlike(cues))).alias("line", "content"),
+        F.posexplode(F.filter(passages(F.col("text"), F.col("is_license")), lambda x: x.rlike(cues) & ~x.rlike(DENIAL))).alias("line", "content"),
     )
     counted = (
         lines.select("id", "line", F.explode(terms(F.col("content"))).alias("term")).groupBy("id", "line", "term").count()

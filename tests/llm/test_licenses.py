@@ -60,5 +60,22 @@ def test_notices_in_other_words(spark):
     assert {path: found[path] for path in files} == {path: license for path, (_, license) in files.items()}
 
 
+def test_identifiers_and_denials(spark):
+    files = {
+        "a/1": ("// SPDX-License-Identifier: MIT\nint x;", "MIT"),
+        "a/2": ("# License: GPL-3.0-or-later\n", "GPL-3.0"),
+        "a/3": ("This tool is new.\nMIT licensed\n", "MIT"),
+        "a/4": ("SPDX-License-Identifier: CC0-1.0", "CC0-1.0"),
+        "a/5": ("Released under the ISC License.", "ISC"),
+        "a/6": ("This is not released under the MIT License.", None),
+        "a/7": ("The parts are no longer available under the terms of the Apache License, Version 2.0.", None),
+        "a/8": ("license" + "\n" * 1_000_000 + "Released under the MIT License.", "MIT"),
+    }
+    rows = [(i, path, text, None) for i, (path, (text, _)) in enumerate(files.items())]
+    rows += [(100 + i, f"z/{i}", PROSE, None) for i in range(100)]
+    found = {r.path: r.license for r in scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {path: found[path] for path in files} == {path: license for path, (_, license) in files.items()}
+
+
 def test_no_files(spark):
     assert scan_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
