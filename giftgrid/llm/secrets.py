@@ -42,8 +42,8 @@ BASE64 = re.compile(
 )
 COMPRESSED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
 
-#: Compressed layers are read in steps of this size; a secret across two steps
-#: is found if it fits into the overlap.
+#: Compressed layers are read in steps of this size. The overlap lets a secret
+#: across two steps be seen: its word and the first characters of its value do.
 STEP, OVERLAP = 1 << 22, 1 << 14
 
 Span = tuple[int, int]
@@ -178,33 +178,41 @@ def _base64_runs(text: str) -> Iterator[list[Span]]:
             yield lines[first : end + (end < len(lines) and width[end] < width[first + 1])]
 
 
+def _decoded(layer: Layer) -> Iterator[Layer]:
+    """The layers right inside ``layer``, one at a time."""
+    if "%" in layer.text and (inner := _unescape(layer, PERCENT, _from_percent)):
+        yield inner
+    if "\\" in layer.text and (inner := _unescape(layer, ESCAPE, _from_escapes)):
+        yield inner
+    for (start, end), *rest in _base64_runs(layer.text):
+        # What stands before the data, such as a path, may look like a part of it.
+        for skipped in range(4 if end - start >= MIN_BASE64 + 3 else 1):
+            lines = [(start + skipped, end), *rest]
+            yield from _from_base64([layer.text[a:b] for a, b in lines], [layer.original(a, b) for a, b in lines])
+
+
 def find_secrets(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
     """``(plain, all)`` spans ``(kind, start, end)`` in code points, each in order of start, then kind.
 
-    ``plain`` has what is written in the text itself, ``all`` also what decoding uncovers.
+    ``plain`` has what is written in the text itself, ``all`` also what decoding
+    uncovers. Of the layers inside each other only one per depth is held.
     """
     order = lambda spans: sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
     plain = order(scan(text))
     found = set(plain)
-    work = [Layer(text, [0], [(0, len(text))], [True])]
+    work = [_decoded(Layer(text, [0], [(0, len(text))], [True]))]
     # The same text may be decoded at several places; each of them counts.
-    seen = {(text, (0, len(text)))}
+    seen = {(hashlib.sha256(text.encode("utf-8", "replace")).digest(), (0, len(text)))}
     while work:
-        layer = work.pop()
-        new = []
-        if "%" in layer.text:
-            new.append(_unescape(layer, PERCENT, _from_percent))
-        if "\\" in layer.text:
-            new.append(_unescape(layer, ESCAPE, _from_escapes))
-        for lines in _base64_runs(layer.text):
-            decoded = _from_base64([layer.text[a:b] for a, b in lines], [layer.original(a, b) for a, b in lines])
-            new += [inner for inner in decoded if inner.text]
-        for inner in new:
-            if inner is None or (key := (inner.text, inner.original(0, len(inner.text)))) in seen:
-                continue
-            seen.add(key)
-            found.update((kind, *inner.original(a, b)) for kind, a, b in scan(inner.text))
-            work.append(inner)
+        inner = next(work[-1], None)
+        if inner is None:
+            work.pop()
+        elif inner.text:
+            key = hashlib.sha256(inner.text.encode("utf-8", "replace")).digest(), inner.original(0, len(inner.text))
+            if key not in seen:
+                seen.add(key)
+                found.update((kind, *inner.original(a, b)) for kind, a, b in scan(inner.text))
+                work.append(_decoded(inner))
     return plain, order(found)
 
 
