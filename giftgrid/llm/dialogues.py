@@ -16,19 +16,26 @@ HEAD = "<|im_start|>"
 TAIL = "<|im_end|>\n"
 
 
+def unmarked(text: Column) -> Column:
+    """``text`` with blanks inside what would be read as the mark of a turn."""
+    return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "<| $1 |>")
+
+
 def render_turns(turns: Column, participant: Column) -> Column:
     """``text`` and ``masks`` of ``turns`` (speaker, text) as seen by ``participant``.
 
     Masks are ``start`` and ``end`` in code points, the end exclusive and after
-    the closing mark, so that a model learns to stop.
+    the closing mark, so that a model learns to stop. Marks of turns inside
+    texts and names are broken up, and names stay on one line, so that nobody can
+    speak for somebody else.
     """
 
     def segment(turn: Column) -> Column:
         own = turn["speaker"] == participant
         head = F.when(own, F.lit(f"{HEAD}assistant\n")).otherwise(
-            F.concat(F.lit(f"{HEAD}user name="), turn["speaker"], F.lit("\n"))
+            F.concat(F.lit(f"{HEAD}user name="), F.regexp_replace(unmarked(turn["speaker"]), r"\s+", " "), F.lit("\n"))
         )
-        return F.struct(own.alias("own"), F.length(head).alias("head"), F.concat(head, turn["text"], F.lit(TAIL)).alias("text"))
+        return F.struct(own.alias("own"), F.length(head).alias("head"), F.concat(head, unmarked(turn["text"]), F.lit(TAIL)).alias("text"))
 
     def assemble(segments: Column) -> Column:
         start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("masks"))
