@@ -22,8 +22,8 @@ from giftgrid.operators.materialize import materialize
 
 #: Bytes of text whose words are looked at together.
 TEXT_TOGETHER = 16 << 20
-#: Parts into which the phrases with the same first word are dealt.
-PARTS_OF_PREFIX = 64
+#: Parts into which the phrases with the same first two words are dealt.
+PARTS_OF_PAIR = 64
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -140,10 +140,18 @@ def count_phrases(texts: DataFrame, min_count: int, longest: int, filter_bits: i
             yield from rows(group, 0)
 
     runs = texts.mapInArrow(phrases, "grp string, phrase string, n long")
-    # Runs of one prefix meet in the same partitions.
-    prefix, part = F.substring_index("phrase", " ", 1), F.pmod(F.xxhash64("phrase"), F.lit(PARTS_OF_PREFIX))
-    merged = runs.withColumns({"prefix": prefix, "part": part}).repartition("grp", "prefix", "part")
-    merged = merged.groupBy("grp", "prefix", "part", "phrase").agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)
+    # Runs meet by their first two words, those of a frequent pair by the third one too. There
+    # every start of a phrase is counted; only pairs may have counts in several places.
+    keys = {
+        "pair": F.substring_index("phrase", " ", 2),
+        "part": F.pmod(F.xxhash64(F.try_element_at(F.split("phrase", " "), F.lit(3))), F.lit(PARTS_OF_PAIR)),
+    }
+    met = runs.withColumns(keys).repartition("grp", *keys)
+    lengths = F.sequence(F.lit(2), F.size(F.split("phrase", " ")))
+    starts = F.explode(F.transform(lengths, lambda n: F.struct(n.alias("length"), F.array_join(F.slice(F.split("phrase", " "), 1, n), " ").alias("phrase"))))
+    begun = met.select("grp", *keys, "n", starts.alias("start")).groupBy("grp", *keys, "start").agg(F.sum("n").alias("f"))
+    begun = begun.where((F.col("start.length") == 2) | (F.col("f") >= min_count))
+    merged = begun.groupBy("grp", "start.phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
     totals = counted.groupBy("grp").agg(F.sum("f").alias("n"))
     return materialize(common.select("grp", "phrase", "f").unionByName(merged.select("grp", "phrase", "f"))), totals
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -97,8 +96,7 @@ class PhraseTrie:
     def spill(self, down_to: int) -> Iterator[list[tuple[tuple[int, ...], int]]]:
         """Remove the largest subtrees until ``down_to`` phrases are left.
 
-        Each gives a sorted run: all phrases of two words and more with which
-        one of its phrases begins, and how often they occur.
+        Each gives a sorted run of its phrases and how often they occur.
         """
         if self.size <= down_to:
             return
@@ -106,10 +104,6 @@ class PhraseTrie:
         for word in sorted(sizes, key=sizes.get, reverse=True):
             if self.size <= down_to:
                 return
-            run: Counter = Counter()
-            for phrase, n in self._phrases(self.root.pop(word), (word,)):
-                length = phrase.index(END) if phrase[-1] == END else len(phrase)
-                for k in range(2, length + 1):
-                    run[phrase[:k]] += n
             self.size -= sizes[word]
-            yield sorted(run.items())
+            phrases = self._phrases(self.root.pop(word), (word,))
+            yield sorted((phrase[: phrase.index(END)] if phrase[-1] == END else phrase, n) for phrase, n in phrases)

@@ -64,7 +64,7 @@ def test_trie_gives_back_what_it_counted():
         length = rng.randint(2, 5)
         phrase = tuple(int(rng.paretovariate(0.7)) % 40 for _ in range(length))
         trie.add(phrase + (END,) * (5 - length), 2)
-        want.update({phrase[:k]: 2 for k in range(2, length + 1)})
+        want[phrase] += 2
         for run in trie.spill(trie.most):
             assert run == sorted(run) and len({p[0] for p, _ in run}) == 1
             got.update(dict(run))
