@@ -103,11 +103,14 @@ VALID_ROW_REPORTS: dict[str, Callable[[ValidTables], DataFrame]] = {
     "donor_year_over_year": D.donor_year_over_year,
     "cohort_retention_matrix": D.cohort_retention_matrix,
     "region_donor_type_totals": D.region_donor_type_totals,
+    "donor_upgrade_paths": D.donor_upgrade_paths,
+    "region_year_retention": D.region_year_retention,
     "top_assignments": A.top_assignments,
     "regional_pareto": A.regional_pareto,
     "underperforming_assignments": A.underperforming_assignments,
     "duration_effectiveness": A.duration_effectiveness,
     "assignment_dashboard": A.assignment_dashboard,
+    "portfolio_workload": A.portfolio_workload,
     "monthly_growth": T.monthly_growth,
     "monthly_kpi": T.monthly_kpi,
     "monthly_growth_by_region": T.monthly_growth_by_region,
@@ -127,7 +130,7 @@ def run_all_reports(
 ) -> DataFrame:
     """Validate, then run every report and store each as its own table.
 
-    Reports are stored per input snapshot (``run_<fingerprint>_<report>``). A
+    Reports are stored per input snapshot (``run_<version>_<report>``). A
     report counts as done only when its table was committed completely, so a
     restarted run skips finished reports and redoes any that were cut short.
     Independent reports run as concurrent Spark jobs to keep the cluster busy.

@@ -149,12 +149,16 @@ def multiway_join(spark, tables_dir):
 
 
 def left_join(spark, tables_dir):
-    """Every valid assignment with each of its gifts; one NULL-gift row if it has none."""
+    """Every valid assignment with each of its gifts; one NULL-gift row if it has none.
+
+    An outer join can't split an assignment with very many gifts between tasks,
+    an inner one can. So assignments without gifts are added separately.
+    """
     v = _valid(spark, tables_dir)
-    gifts = v.donations.select("assignment_id", "donation_id", "amount")
-    return v.assignments.join(gifts, "assignment_id", "left").select(
-        "assignment_id", "assignment_name", "donation_id", "amount"
-    )
+    named = v.assignments.select("assignment_id", "assignment_name")
+    funded = v.donations.select("assignment_id", "donation_id", "amount").join(named, "assignment_id")
+    others = named.join(v.donations.select("assignment_id").distinct(), "assignment_id", "left_anti")
+    return funded.unionByName(others, allowMissingColumns=True).select("assignment_id", "assignment_name", "donation_id", "amount")
 
 
 def cross_join(spark, tables_dir):
@@ -247,7 +251,7 @@ def ordered_string_agg(spark, tables_dir):
     per region however many gifts the donor made.
     """
     v = _valid(spark, tables_dir)
-    pairs = v.donations.join(v.assignments.select("assignment_id", "region"), "assignment_id")
+    pairs = v.donations.select("donor_id", "assignment_id").distinct().join(v.assignments.select("assignment_id", "region"), "assignment_id")
     pairs = pairs.select("donor_id", "region").distinct()
     return pairs.groupBy("donor_id").agg(
         F.array_join(F.sort_array(F.collect_list("region")), ", ").alias("regions")
