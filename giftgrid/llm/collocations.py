@@ -1,19 +1,22 @@
 """Phrases whose words stand together more often than by chance.
 
 Every task counts phrases in a trie and hands over sorted runs of its subtrees,
-which Spark merges. Two passes before that find the words and pairs that are
-frequent at all: a phrase can't be more frequent than any part of it, so the
-trie never sees the others. What they find is kept in bit tables of fixed size.
+which Spark merges. Three passes before that find the words, pairs and triples
+that are frequent at all: a phrase can't be more frequent than any part of it,
+so the trie never sees the others. These passes add up counters by hash, and
+what they find is kept in bit tables of fixed size.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,10 @@ from giftgrid.operators.materialize import materialize
 TEXT_TOGETHER = 16 << 20
 #: Parts into which the phrases with the same first two words are dealt.
 PARTS_OF_PAIR = 64
+#: Counters of phrases by hash, and those of one block, as powers of two.
+COUNTER_BITS, BLOCK_BITS = 34, 24
+#: Counts that a task holds before it adds them up.
+COUNTS_TOGETHER = 1 << 22
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -40,35 +47,104 @@ def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array
                     yield group, texts.slice(a, b - a)
 
 
-def bit_table(hashes: DataFrame, bits: int) -> np.ndarray:
-    """``2 ** bits`` bits of which those are set that a hash in column ``h`` ends with."""
-    place = f"(h & {(1 << bits) - 1})"
-    set_bits = hashes.selectExpr(f"CAST({place} DIV 32 AS INT) AS at", f"shiftleft(1L, CAST({place} & 31 AS INT)) AS bit")
+def bit_table(places: DataFrame, bits: int) -> np.ndarray:
+    """``2 ** bits`` bits of which those are set that a number in column ``place`` ends with."""
+    end = f"(place & {(1 << bits) - 1})"
+    set_bits = places.selectExpr(f"CAST({end} DIV 32 AS INT) AS at", f"shiftleft(1L, CAST({end} & 31 AS INT)) AS bit")
     found = set_bits.groupBy("at").agg(F.bit_or("bit").alias("bit")).toPandas()
     table = np.zeros(1 << (bits - 5), np.uint32)
     table[found["at"].to_numpy(np.int64)] = found["bit"].to_numpy(np.int64)
     return table
 
 
-def is_set(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes & np.uint64(32 * len(table) - 1)
+def is_set(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    place = places & np.uint64(32 * len(table) - 1)
     return (table[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32)) & np.uint32(1) == 1
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    """The same numbers that Spark's ``xxhash64`` gives."""
-    return np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), np.uint64, len(words))
+def counter_of(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(64 - COUNTER_BITS)
 
 
-def frequent_pairs(words: tuple, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which words are frequent, which of them the next one continues, and those pairs' hashes."""
+def possible_phrases(group: str, words: tuple, known: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Hashes of all phrases that have one word more than the last of the tables ``known`` tells of.
+
+    Phrases with a rare part are left out. The second result tells for each
+    table at which words a phrase begins that it knows as frequent.
+    """
     places, different, continues = words
-    hashes = word_hashes(different)
-    frequent = is_set(known, hashes)[places] if len(places) else np.zeros(0, bool)
-    pairs = continues.copy()
-    pairs[:-1] &= frequent[:-1] & frequent[1:]
-    at = np.flatnonzero(pairs)
-    return frequent, at, hashes[places[at]] * _ODD + hashes[places[at + 1]]
+    seed = xxhash.xxh32_intdigest(group)
+    single = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in different), np.uint64, len(different))[places]
+    at, hashes, begins = np.arange(len(places)), single, []
+    for length, table in enumerate(known, 1):
+        frequent = np.zeros(len(places) + 1, bool)
+        frequent[at] = is_set(table, counter_of(hashes))
+        begins.append(frequent)
+        longer = frequent[at] & frequent[at + 1] & continues[at]
+        at, hashes = at[longer], hashes[longer] * _ODD + single[at[longer] + length]
+    return hashes, begins
+
+
+def add_up(places: list[np.ndarray], counts: list[np.ndarray], most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each different place, in order, and the sum of its counts, ``most`` at the most."""
+    place, n = np.concatenate(places), np.concatenate(counts)
+    order = np.argsort(place, kind="stable")
+    place = place[order]
+    first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]]) if len(place) else np.zeros(0, int)
+    return place[first], np.minimum(np.add.reduceat(n[order], first), most) if len(first) else n
+
+
+def frequent_phrases(texts: DataFrame, min_count: int, known: list[np.ndarray]) -> DataFrame:
+    """The counters that phrases one word longer than ``known`` bring to ``min_count``, in column ``place``.
+
+    There are ``2 ** COUNTER_BITS`` counters, in blocks that tasks add up one
+    by one. Phrases that share a counter by chance can only let more through.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, counts, held = [], [], 0
+
+        def blocks() -> pa.RecordBatch:
+            place, n = add_up(places, counts, min_count)
+            block = (place >> np.uint64(BLOCK_BITS)).astype(np.int32)
+            cuts = np.flatnonzero(np.r_[True, block[1:] != block[:-1], True]) if len(block) else np.zeros(1, int)
+            place = (place & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.uint32)
+            packer, data = zstandard.ZstdCompressor(1), []
+            for a, b in zip(cuts, cuts[1:]):
+                # Equal high bytes lie together and take no room.
+                numbers = np.r_[np.diff(place[a:b], prepend=np.uint32(0)), n[a:b].astype(np.uint32)]
+                data.append(packer.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes()))
+            return pa.RecordBatch.from_arrays([pa.array(block[cuts[:-1]]), pa.array(data, pa.binary())], ["block", "counts"])
+
+        for group, part in in_slices(batches):
+            place, n = np.unique(counter_of(possible_phrases(group, split_words(part), known)[0]), return_counts=True)
+            places.append(place)
+            counts.append(n)
+            held += len(n)
+            if held >= COUNTS_TOGETHER:
+                yield blocks()
+                places, counts, held = [], [], 0
+        if held:
+            yield blocks()
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((block, data) for batch in batches for block, data in zip(*(c.to_pylist() for c in batch.columns)))
+        for block, same in groupby(rows, key=lambda row: row[0]):
+            places, counts, held = [], [], 0
+            for _, data in same:
+                turned = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+                steps, n = np.ascontiguousarray(turned.T).view(np.uint32).reshape(2, -1)
+                places.append(np.cumsum(steps, dtype=np.uint32))
+                counts.append(n)
+                held += len(n)
+                if held >= COUNTS_TOGETHER + 2 * len(places[0]):
+                    place, n = add_up(places, counts, min_count)
+                    places, counts, held = [place], [n], len(n)
+            place, n = add_up(places, counts, min_count)
+            yield pa.RecordBatch.from_arrays([pa.array(place[n >= min_count].astype(np.int64) + (block << BLOCK_BITS))], ["place"])
+
+    counted = texts.mapInArrow(count, "block int, counts binary")
+    return counted.repartition("block").sortWithinPartitions("block").mapInArrow(add, "place long")
 
 
 def count_phrases(texts: DataFrame, min_count: int, longest: int, filter_bits: int) -> tuple[DataFrame, DataFrame]:
@@ -77,83 +153,69 @@ def count_phrases(texts: DataFrame, min_count: int, longest: int, filter_bits: i
     ``texts`` has columns ``grp`` and ``text``, neither with NULLs. Returns
     ``grp, phrase, f`` and ``grp, n``.
     """
-
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group, part in in_slices(batches):
-            places, different, _ = split_words(part)
-            n = np.bincount(places, minlength=len(different))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([group] * len(n), pa.string()), pa.array(different, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())], ["grp", "phrase", "n"]
-            )
-
-    counted = texts.mapInArrow(words, "grp string, phrase string, n long").groupBy("grp", "phrase").agg(F.sum("n").alias("f"))
-    # Rare words only matter for the number of all words: they become one row.
-    kept = F.when(F.col("f") >= min_count, F.col("phrase")).alias("phrase")
-    counted = materialize(counted.groupBy("grp", kept).agg(F.sum("f").alias("f")))
-    common = counted.where("phrase IS NOT NULL")
-    known_words = bit_table(common.select(F.xxhash64("phrase").alias("h")), filter_bits)
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, part in in_slices(batches):
-            found, n = np.unique(frequent_pairs(split_words(part), known_words)[2], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n, pa.int64())], ["h", "n"])
-
-    often = texts.mapInArrow(pairs, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    known_pairs = bit_table(often, filter_bits)
+    known: list[np.ndarray] = []
+    for _ in range(3):
+        known.append(bit_table(frequent_phrases(texts, min_count, known), filter_bits))
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, PhraseTrie] = {}
         ids: dict[bytes, int] = {}
         names: list[str] = []
 
-        def rows(group: str, down_to: int) -> Iterator[pa.RecordBatch]:
+        def rows(group: str, phrases: list[str], n: list[int]) -> pa.RecordBatch:
+            columns = [pa.array([group] * len(n), pa.string()), pa.array(phrases, pa.string()), pa.array(n, pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, ["grp", "phrase", "n"])
+
+        def runs(group: str, down_to: int) -> Iterator[pa.RecordBatch]:
             for run in tries[group].spill(down_to):
-                text = [" ".join([names[k] for k in phrase]) for phrase, _ in run]
-                columns = [pa.array([group] * len(run), pa.string()), pa.array(text, pa.string()), pa.array([n for _, n in run], pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["grp", "phrase", "n"])
+                yield rows(group, [" ".join([names[k] for k in phrase]) for phrase, _ in run], [n for _, n in run])
 
         for group, part in in_slices(batches):
             places, different, _ = found = split_words(part)
-            _, at, hashes = frequent_pairs(found, known_words)
-            at = at[is_set(known_pairs, hashes)]
-            starts = np.zeros(len(places) + longest, bool)
-            starts[at] = True
+            words, pairs, triples = possible_phrases(group, found, known)[1]
+            n = np.bincount(places[words[:-1]], minlength=len(different))
+            often = np.flatnonzero(n).tolist()
+            # The phrase without a word stands for all words.
+            yield rows(group, ["", *(different[k].decode() for k in often)], [len(places), *n[often].tolist()])
+
+            at = np.flatnonzero(pairs)
             lasts, own = np.zeros(len(places) + longest, np.int64), np.full(len(different), END)
             for k in np.unique(places[np.r_[at, at + 1]]).tolist():
                 own[k] = ids.setdefault(different[k], len(ids))
                 if own[k] == len(names):
                     names.append(different[k].decode())
             lasts[: len(places)] = own[places]
-            columns, goes_on = [lasts[at]], np.ones(len(at), bool)
-            for k in range(1, longest):
-                goes_on &= starts[at + k - 1]
+            triples = np.r_[triples, np.zeros(longest, bool)]
+            columns, goes_on = [lasts[at], lasts[at + 1]], np.ones(len(at), bool)
+            for k in range(2, longest):
+                goes_on &= triples[at + k - 2]
                 columns.append(np.where(goes_on, lasts[at + k], END))
             trie = tries.setdefault(group, PhraseTrie())
             for phrase, n in Counter(zip(*(c.tolist() for c in columns))).items():
                 trie.add(phrase, n)
             # The groups share the room of one trie.
             for other in tries:
-                yield from rows(other, 0 if len(names) > trie.most else trie.most // len(tries))
+                yield from runs(other, 0 if len(names) > trie.most else trie.most // len(tries))
             if len(names) > trie.most:
                 ids, names = {}, []
         for group in tries:
-            yield from rows(group, 0)
+            yield from runs(group, 0)
 
-    runs = texts.mapInArrow(phrases, "grp string, phrase string, n long")
     # Runs meet by their first two words, those of a frequent pair by the third one too. There
     # every start of a phrase is counted; only pairs may have counts in several places.
     keys = {
         "pair": F.substring_index("phrase", " ", 2),
         "part": F.pmod(F.xxhash64(F.try_element_at(F.split("phrase", " "), F.lit(3))), F.lit(PARTS_OF_PAIR)),
     }
-    met = runs.withColumns(keys).repartition("grp", *keys)
-    lengths = F.sequence(F.lit(2), F.size(F.split("phrase", " ")))
+    met = texts.mapInArrow(phrases, "grp string, phrase string, n long").withColumns(keys).repartition("grp", *keys)
+    n_words = F.size(F.split("phrase", " "))
+    lengths = F.sequence(F.least(F.lit(2), n_words), n_words)
     starts = F.explode(F.transform(lengths, lambda n: F.struct(n.alias("length"), F.array_join(F.slice(F.split("phrase", " "), 1, n), " ").alias("phrase"))))
     begun = met.select("grp", *keys, "n", starts.alias("start")).groupBy("grp", *keys, "start").agg(F.sum("n").alias("f"))
     begun = begun.where((F.col("start.length") == 2) | (F.col("f") >= min_count))
     merged = begun.groupBy("grp", "start.phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
-    totals = counted.groupBy("grp").agg(F.sum("f").alias("n"))
-    return materialize(common.select("grp", "phrase", "f").unionByName(merged.select("grp", "phrase", "f"))), totals
+    counts = materialize(merged.select("grp", "phrase", "f"))
+    return counts.where("phrase <> ''"), counts.where("phrase = ''").select("grp", F.col("f").alias("n"))
 
 
 def _parts(words: Column, keep: Callable[[Column, Column], Column], longest: int) -> Column:
