@@ -1,9 +1,9 @@
 """Phrases whose words stand together more often than by chance.
 
 Every task counts phrases in a trie and hands over sorted runs of its subtrees,
-which Spark merges. Three passes before that find the words, pairs and triples
-that are frequent at all: a phrase can't be more frequent than any part of it,
-so the trie never sees the others. These passes add up counters by hash, and
+which Spark merges. Passes before that, one for each number of words, find the
+phrases that are frequent at all, so the trie hardly sees others: a phrase can't
+be more frequent than any part of it. These passes add up counters by hash, and
 what they find is kept in bit tables of fixed size.
 """
 
@@ -154,7 +154,7 @@ def count_phrases(texts: DataFrame, min_count: int, longest: int, filter_bits: i
     ``grp, phrase, f`` and ``grp, n``.
     """
     known: list[np.ndarray] = []
-    for _ in range(3):
+    for _ in range(longest):
         known.append(bit_table(frequent_phrases(texts, min_count, known), filter_bits))
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,24 +172,21 @@ def count_phrases(texts: DataFrame, min_count: int, longest: int, filter_bits: i
 
         for group, part in in_slices(batches):
             places, different, _ = found = split_words(part)
-            words, pairs, triples = possible_phrases(group, found, known)[1]
-            n = np.bincount(places[words[:-1]], minlength=len(different))
+            begins = possible_phrases(group, found, known)[1]
+            n = np.bincount(places[begins[0][:-1]], minlength=len(different))
             often = np.flatnonzero(n).tolist()
             # The phrase without a word stands for all words.
             yield rows(group, ["", *(different[k].decode() for k in often)], [len(places), *n[often].tolist()])
 
-            at = np.flatnonzero(pairs)
+            # The longest frequent phrase at a word also counts for all its starts.
+            at = np.flatnonzero(begins[1])
             lasts, own = np.zeros(len(places) + longest, np.int64), np.full(len(different), END)
             for k in np.unique(places[np.r_[at, at + 1]]).tolist():
                 own[k] = ids.setdefault(different[k], len(ids))
                 if own[k] == len(names):
                     names.append(different[k].decode())
             lasts[: len(places)] = own[places]
-            triples = np.r_[triples, np.zeros(longest, bool)]
-            columns, goes_on = [lasts[at], lasts[at + 1]], np.ones(len(at), bool)
-            for k in range(2, longest):
-                goes_on &= triples[at + k - 2]
-                columns.append(np.where(goes_on, lasts[at + k], END))
+            columns = [lasts[at], *(np.where(begins[k][at], lasts[at + k], END) for k in range(1, longest))]
             trie = tries.setdefault(group, PhraseTrie())
             for phrase, n in Counter(zip(*(c.tolist() for c in columns))).items():
                 trie.add(phrase, n)
