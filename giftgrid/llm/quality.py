@@ -20,21 +20,64 @@ PROSE_SYMBOLS = (
     r"|(?<=[\p{L}\d.])\s?&(?=\s?[\p{L}\d])"
 )
 
-#: Phrases of page furniture. A short line with one of them is boilerplate.
-BOILERPLATE = [
-    "accept all cookies",
-    "all rights reserved",
-    "back to top",
-    "click here",
-    "cookie policy",
-    "enable javascript",
-    "privacy policy",
-    "read more",
-    "sign up for our newsletter",
-    "skip to content",
-    "terms of service",
-    "terms of use",
-]
+#: Phrases of page furniture by language. A short line with any of them is boilerplate.
+BOILERPLATE = {
+    "en": [
+        "accept all cookies",
+        "all rights reserved",
+        "back to top",
+        "click here",
+        "cookie policy",
+        "enable javascript",
+        "privacy policy",
+        "read more",
+        "sign up for our newsletter",
+        "skip to content",
+        "terms of service",
+        "terms of use",
+    ],
+    "de": [
+        "alle cookies akzeptieren",
+        "alle rechte vorbehalten",
+        "cookie-richtlinie",
+        "datenschutzerklärung",
+        "hier klicken",
+        "javascript aktivieren",
+        "newsletter abonnieren",
+        "nutzungsbedingungen",
+        "zum inhalt springen",
+        "zum seitenanfang",
+    ],
+    "fr": [
+        "accepter tous les cookies",
+        "activer javascript",
+        "aller au contenu",
+        "cliquez ici",
+        "conditions d['’]utilisation",
+        "lire la suite",
+        "politique de confidentialité",
+        "politique de cookies",
+        "retour en haut",
+        "tous droits réservés",
+    ],
+    "es": [
+        "aceptar todas las cookies",
+        "condiciones de uso",
+        "haga clic aquí",
+        "leer más",
+        "política de cookies",
+        "política de privacidad",
+        "saltar al contenido",
+        "todos los derechos reservados",
+        "términos de uso",
+        "volver arriba",
+    ],
+}
+_BOILERPLATE = "|".join(phrase for phrases in BOILERPLATE.values() for phrase in phrases)
+
+#: Marks that end a sentence: Latin, Chinese and Japanese, Hindi, Arabic and
+#: Urdu, Armenian, Amharic, Khmer, Burmese, Tibetan.
+SENTENCE_END = "[.!?…。！？｡．।॥؟۔։።፧។။།]"
 
 WINDOW = 5
 
@@ -89,8 +132,8 @@ def line_fault(line: Column, max_symbols_per_word: float, boilerplate_chars: int
             ),
             "navigation",
         )
-        .when((F.length(line) <= boilerplate_chars) & F.lower(line).rlike("|".join(BOILERPLATE)), "boilerplate")
-        .when(~line.rlike("[.!?…。！？]") & line.rlike(WORD), "punctuation")
+        .when((F.length(line) <= boilerplate_chars) & F.lower(line).rlike(_BOILERPLATE), "boilerplate")
+        .when(~line.rlike(SENTENCE_END) & line.rlike(WORD), "punctuation")
     )
 
 

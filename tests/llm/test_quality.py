@@ -69,3 +69,19 @@ def test_short_sentences_with_symbols_stay(spark):
     quality = clean_lines(df).first().quality
     assert quality.text.split("\n") == good and quality.n_removed_lines == len(bad)
     assert clean_lines(spark.createDataFrame([(1, "\n".join(good))], df.schema)).first().quality.kept
+
+
+def test_lines_of_other_languages(spark):
+    good = [
+        "नदी के किनारे एक पुराना घर था।",
+        "هل رأيت السفينة القديمة؟",
+        "河边有一座老房子。",
+        "Am Ufer stand ein altes Haus.",
+        "Il faisait froid ce matin-là.",
+        "¿Quién vive en la casa vieja?",
+    ]
+    bad = ["Alle Rechte vorbehalten.", "Politique de confidentialité.", "Conditions d’utilisation.", "¡Haga clic aquí!", "पुराना घर"]
+    df = spark.createDataFrame([(1, "\n".join(good + bad)), (2, "\n".join(good))], "doc_id long, text string")
+    found = {r.doc_id: r.quality for r in clean_lines(df).collect()}
+    assert found[1].text.split("\n") == good and found[1].n_removed_lines == len(bad)
+    assert found[2].kept and found[2].lost_share == 0
