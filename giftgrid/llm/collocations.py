@@ -1,7 +1,8 @@
 """Phrases whose words stand together more often than by chance.
 
 Every task counts phrases in a trie and hands over sorted runs of its subtrees,
-which Spark merges. Three passes before that find the words, pairs and triples
+packed by the first words of the phrases. Runs with the same first words meet in
+one task, which merges them. Three passes before that find the words, pairs and triples
 that are frequent at all: a phrase can't be more frequent than any part of it,
 so the trie never sees the others. These passes add up counters by hash, and
 what they find is kept in bit tables of fixed size.
@@ -25,8 +26,10 @@ from giftgrid.operators.materialize import materialize
 
 #: Bytes of text whose words are looked at together.
 TEXT_TOGETHER = 16 << 20
-#: Parts into which the phrases with the same first two words are dealt.
-PARTS_OF_PAIR = 64
+#: Phrases that a task holds before it hands them over.
+PHRASES_TOGETHER = 1 << 19
+#: Bytes of text for each part of the phrases that is merged at once, and the fewest parts.
+TEXT_OF_PART, LEAST_PARTS = 32 << 20, 256
 #: Counters of phrases by hash, and those of one block, as powers of two.
 COUNTER_BITS, BLOCK_BITS = 34, 24
 #: Counts that a task holds before it adds them up.
@@ -156,19 +159,46 @@ def count_phrases(texts: DataFrame, min_count: int, longest: int, filter_bits: i
     known: list[np.ndarray] = []
     for _ in range(3):
         known.append(bit_table(frequent_phrases(texts, min_count, known), filter_bits))
+    n_parts = LEAST_PARTS + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_OF_PART
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, PhraseTrie] = {}
         ids: dict[bytes, int] = {}
         names: list[str] = []
+        waiting: dict[tuple[int, str], list[tuple[str, int]]] = {}
+        held = 0
 
-        def rows(group: str, phrases: list[str], n: list[int]) -> pa.RecordBatch:
-            columns = [pa.array([group] * len(n), pa.string()), pa.array(phrases, pa.string()), pa.array(n, pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, ["grp", "phrase", "n"])
+        def put(group: str, start: str, found: list[tuple[str, int]]) -> None:
+            nonlocal held
+            waiting.setdefault((xxhash.xxh64_intdigest(start) % n_parts, group), []).extend(found)
+            held += len(found)
 
-        def runs(group: str, down_to: int) -> Iterator[pa.RecordBatch]:
+        def put_runs(group: str, down_to: int) -> None:
+            text = lambda phrase: " ".join([names[k] for k in phrase])
             for run in tries[group].spill(down_to):
-                yield rows(group, [" ".join([names[k] for k in phrase]) for phrase, _ in run], [n for _, n in run])
+                pairs: Counter = Counter()
+                for start, same in groupby(run, key=lambda found: found[0][:3]):
+                    same = list(same)
+                    pairs[start[:2]] += sum(n for _, n in same)
+                    if len(start) == 3:
+                        put(group, text(start), [(text(phrase), n) for phrase, n in same])
+                for pair, n in pairs.items():
+                    put(group, text(pair), [(text(pair), n)])
+
+        def packed() -> pa.RecordBatch:
+            nonlocal held
+            packer, columns = zstandard.ZstdCompressor(1), ([], [])
+            for found in waiting.values():
+                found.sort()
+                columns[0].append(packer.compress("\n".join([phrase for phrase, _ in found]).encode()))
+                columns[1].append(packer.compress(np.array([n for _, n in found], np.int64).tobytes()))
+            parts, groups = zip(*waiting)
+            waiting.clear()
+            held = 0
+            kinds = [pa.int64(), pa.string(), pa.binary(), pa.binary()]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip((parts, groups, *columns), kinds)], ["part", "grp", "phrases", "counts"]
+            )
 
         for group, part in in_slices(batches):
             places, different, _ = found = split_words(part)
@@ -176,7 +206,9 @@ def count_phrases(texts: DataFrame, min_count: int, longest: int, filter_bits: i
             n = np.bincount(places[words[:-1]], minlength=len(different))
             often = np.flatnonzero(n).tolist()
             # The phrase without a word stands for all words.
-            yield rows(group, ["", *(different[k].decode() for k in often)], [len(places), *n[often].tolist()])
+            put(group, "", [("", len(places))])
+            for word, count in zip((different[k].decode() for k in often), n[often].tolist()):
+                put(group, word, [(word, count)])
 
             at = np.flatnonzero(pairs)
             lasts, own = np.zeros(len(places) + longest, np.int64), np.full(len(different), END)
@@ -195,26 +227,39 @@ def count_phrases(texts: DataFrame, min_count: int, longest: int, filter_bits: i
                 trie.add(phrase, n)
             # The groups share the room of one trie.
             for other in tries:
-                yield from runs(other, 0 if len(names) > trie.most else trie.most // len(tries))
+                put_runs(other, 0 if len(names) > trie.most else trie.most // len(tries))
             if len(names) > trie.most:
                 ids, names = {}, []
+            if held >= PHRASES_TOGETHER:
+                yield packed()
         for group in tries:
-            yield from runs(group, 0)
-
-    # Runs meet by their first two words, those of a frequent pair by the third one too. There
-    # every start of a phrase is counted; only pairs may have counts in several places.
-    keys = {
-        "pair": F.substring_index("phrase", " ", 2),
-        "part": F.pmod(F.xxhash64(F.try_element_at(F.split("phrase", " "), F.lit(3))), F.lit(PARTS_OF_PAIR)),
-    }
-    met = texts.mapInArrow(phrases, "grp string, phrase string, n long").withColumns(keys).repartition("grp", *keys)
-    n_words = F.size(F.split("phrase", " "))
-    lengths = F.sequence(F.least(F.lit(2), n_words), n_words)
-    starts = F.explode(F.transform(lengths, lambda n: F.struct(n.alias("length"), F.array_join(F.slice(F.split("phrase", " "), 1, n), " ").alias("phrase"))))
-    begun = met.select("grp", *keys, "n", starts.alias("start")).groupBy("grp", *keys, "start").agg(F.sum("n").alias("f"))
-    begun = begun.where((F.col("start.length") == 2) | (F.col("f") >= min_count))
-    merged = begun.groupBy("grp", "start.phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
-    counts = materialize(merged.select("grp", "phrase", "f"))
+            put_runs(group, 0)
+        if held:
+            yield packed()
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for (_, group), same in groupby(rows, key=lambda row: row[:2]):
+            whole: Counter = Counter()
+            for _, _, phrases, counts in same:
+                numbers = np.frombuffer(zstandard.decompress(counts), np.int64).tolist()
+                for phrase, n in zip(zstandard.decompress(phrases).decode().split("\n"), numbers):
+                    whole[phrase] += n
+            # Words and pairs came with counts of their own; of longer phrases every start counts too.
+            begun = whole.copy()
+            for phrase, n in whole.items():
+                for _ in range(phrase.count(" ") - 2):
+                    phrase = phrase[: phrase.rindex(" ")]
+                    begun[phrase] += n
+            found = [(phrase, n) for phrase, n in begun.items() if n >= min_count]
+            if found:
+                names, numbers = zip(*found)
+                columns = [pa.array([group] * len(found), pa.string()), pa.array(names, pa.string()), pa.array(numbers, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["grp", "phrase", "f"])
+
+    runs = texts.mapInArrow(phrases, "part long, grp string, phrases binary, counts binary")
+    merged = runs.repartition("part").sortWithinPartitions("part", "grp").mapInArrow(merge, "grp string, phrase string, f long")
+    counts = materialize(merged)
     return counts.where("phrase <> ''"), counts.where("phrase = ''").select("grp", F.col("f").alias("n"))
 
 
