@@ -61,18 +61,22 @@ def rotate_perspectives(
     speaker_col: str = "role",
     text_col: str = "text",
     turns_per_part: int = 64,
+    whole_chars: int = 1 << 20,
 ) -> DataFrame:
     """One rendering of each dialogue for each of its participants.
 
     Returns ``conv_id``, ``participant``, ``part``, ``first_turn``, ``n_turns``,
-    ``text`` and ``masks``. Long dialogues come in parts of ``turns_per_part``
-    turn numbers; their texts in order of ``part`` are the whole dialogue, and
-    no task ever holds more than a part. A part in which the participant is
-    silent has no masks.
+    ``text`` and ``masks``. A dialogue is one row, its ``part`` 0, as long as its
+    turns take ``whole_chars`` characters or fewer, marks included. One that no
+    training example could hold comes in parts of ``turns_per_part`` turn
+    numbers instead; their texts in order of ``part`` are the whole dialogue. So
+    no task has to hold a dialogue of any length. A part in which the participant
+    is silent has no masks.
 
     Repeated rows count once. Turns with equal numbers are ordered by speaker,
     then text. A NULL speaker is the participant ``unknown``, a NULL text is
-    empty, and a NULL turn number comes first, in a part of its own (NULL).
+    empty, and a NULL turn number comes first, in a dialogue that comes in parts
+    in one of its own (NULL).
     Rows without a conversation belong to none and are left out.
     """
     turns = conversations.where(F.col(conv_col).isNotNull()).select(
@@ -84,6 +88,14 @@ def rotate_perspectives(
     parts = turns.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part")).agg(
         F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns")
     )
+    marks = len(HEAD + "user name=\n" + TAIL)
+    chars = F.aggregate("turns", F.lit(0).cast("long"), lambda n, t: n + F.length(t["speaker"]) + F.length(t["text"]) + marks)
+    sizes = parts.groupBy("conv_id").agg(F.sum(chars).alias("chars"), F.count("*").alias("n_parts"))
+    # Most dialogues have one part, and need not be put together.
+    sized = parts.join(sizes, "conv_id").withColumn("is_whole", F.col("chars") <= whole_chars)
+    several = sized.where("is_whole AND n_parts > 1").groupBy("conv_id").agg(F.sort_array(F.flatten(F.collect_list("turns"))).alias("turns"))
+    others = sized.where("NOT is_whole OR n_parts = 1").select("conv_id", F.when(~F.col("is_whole"), F.col("part")).otherwise(0).alias("part"), "turns")
+    parts = others.unionByName(several.withColumn("part", F.lit(0).cast("long")))
     participants = conversations.where(F.col(conv_col).isNotNull()).select(
         F.col(conv_col).alias("conv_id"), F.coalesce(F.col(speaker_col), F.lit("unknown")).alias("participant")
     ).distinct()

@@ -20,13 +20,19 @@ def test_each_speaker_is_the_assistant_once(spark):
         )
 
 
-def test_long_dialogue_comes_in_parts(spark):
+def test_only_huge_dialogues_come_in_parts(spark):
     turns = [(7, i, "ab"[i % 2], f"line {i}", None) for i in range(200)]
-    rows = rotate_perspectives(spark.createDataFrame(turns, SCHEMA), turns_per_part=64).where("participant = 'a'").collect()
-    rows.sort(key=lambda r: r.part)
-    assert [r.n_turns for r in rows] == [64, 64, 64, 8]
-    text = "".join(r.text for r in rows)
-    assert [text.index(f"line {i}<") for i in range(200)] == sorted(text.index(f"line {i}<") for i in range(200))
+    dialogue = spark.createDataFrame([*turns, (7, None, "b", "line -1", None), (8, 0, "a", "short", None)], SCHEMA)
+    whole = {r.conv_id: r for r in rotate_perspectives(dialogue).where("participant = 'a'").collect()}
+    assert [(whole[k].part, whole[k].n_turns, len(whole[k].masks)) for k in (7, 8)] == [(0, 201, 100), (0, 1, 1)]
+    places = [whole[7].text.index(f"line {i}<") for i in range(-1, 200)]
+    assert places == sorted(places)
+
+    rows = rotate_perspectives(dialogue, whole_chars=1000).where("participant = 'a'").collect()
+    assert [r.part for r in rows if r.conv_id == 8] == [0]
+    rows = sorted((r for r in rows if r.conv_id == 7), key=lambda r: -1 if r.part is None else r.part)
+    assert [(r.part, r.n_turns) for r in rows] == [(None, 1), (0, 64), (1, 64), (2, 64), (3, 8)]
+    assert "".join(r.text for r in rows) == whole[7].text
 
 
 def test_nobody_speaks_for_others(spark):
@@ -42,6 +48,6 @@ def test_odd_rows(spark):
     turns = [(1, None, None, None, "x"), (1, 0, "a", "", "x"), (None, 0, "a", "lost", "x"), (2, 5, "b", "x" * 100_000, "x")]
     rows = rotate_perspectives(spark.createDataFrame(turns, SCHEMA)).collect()
     assert sorted((r.conv_id, r.participant) for r in rows) == [
-        (1, "a"), (1, "a"), (1, "unknown"), (1, "unknown"), (2, "b"),
+        (1, "a"), (1, "unknown"), (2, "b"),
     ]
     assert rotate_perspectives(spark.createDataFrame([], SCHEMA)).count() == 0
