@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from giftgrid.llm.repeated_text import remove_repeated_text
+from giftgrid.llm.repeated_text import _content_hashes, remove_repeated_text
 from giftgrid.llm.suffix_order import shares_prefix, suffix_order, words8
 
 
@@ -70,3 +70,13 @@ def test_removes_what_brute_force_removes(spark):
 def test_rows_without_id_or_text_stay_whole(spark, rows):
     df = spark.createDataFrame(rows, "doc_id long, text string, start long")
     assert [r.n_removed for r in remove_repeated_text(df).collect()] == [0] * len(rows)
+
+
+def test_equal_pieces_are_known_by_their_hash():
+    # Invented text with many equal and nearly equal slices.
+    rng = random.Random(3)
+    text = b"".join(rng.choice([b"abcdefgh", b"abcdefgi", b"xxxxxxxx"]) for _ in range(600))
+    at, size = np.arange(4000), np.array([50 + rng.randrange(3) for _ in range(4000)])
+    hashes = _content_hashes(np.frombuffer(text, np.uint8), at, size).tolist()
+    slices = [text[a : a + n] for a, n in zip(at, size)]
+    assert len(set(hashes)) == len(set(slices)) == len(set(zip(hashes, slices))) < 4000
