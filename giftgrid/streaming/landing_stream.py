@@ -15,9 +15,9 @@ and the current result is the latest version per key (or the sum of deltas).
 
 from __future__ import annotations
 
-import sys
-
 import hashlib
+import pickle
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -187,42 +187,40 @@ def _feed_gifts(parsed: DataFrame) -> DataFrame:
     return recs.where(cond)
 
 
-def _latest_gift(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per donation_id: keep the latest delivery; emit a retraction and an addition on change.
+GIFTS_PER_STATE = 10_000
+GIFT_ORDER = ["received_at", "line_no", "file_name"]
+GIFT_VALUES = ["donor_id", "donation_date", "amount"]
+
+
+def _latest_gifts(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per range of gifts: keep each one's latest delivery; emit a retraction and an addition on change.
 
-    State is the current winner: its ordering key and the values it
-    contributes, one row per gift.
+    The state holds the current winners, at most ``GIFTS_PER_STATE``: what
+    orders them and the values they contribute, pickled as one table.
     """
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    batch = batch.sort_values(["received_at", "line_no", "file_name"])
-    best = batch.iloc[-1]
-    cand = (pd.Timestamp(best["received_at"]).value, int(best["line_no"]), str(best["file_name"]))
-    out = []
-    if state.exists:
-        old = state.get
-        if cand <= (int(old[0]), int(old[1]), str(old[2])):
-            yield pd.DataFrame(columns=["donation_id", "donor_id", "donation_date", "d_count", "d_amount"])
-            return
-        out.append((key[0], old[3], old[4], -1, -old[5]))
-    out.append((key[0], int(best["donor_id"]), best["donation_date"], 1, best["amount"]))
-    state.update(
-        (cand[0], cand[1], cand[2], int(best["donor_id"]), best["donation_date"], best["amount"])
-    )
-    yield pd.DataFrame(out, columns=["donation_id", "donor_id", "donation_date", "d_count", "d_amount"])
+    batch = pd.concat(list(pdfs), ignore_index=True).drop(columns="gift_range")
+    batch = batch.sort_values(GIFT_ORDER).drop_duplicates("donation_id", keep="last")
+    old = pickle.loads(state.get[0]) if state.exists else batch.iloc[:0]
+    # Of equal deliveries the first stays, so the one already counted.
+    both = pd.concat([old.assign(is_new=False), batch.assign(is_new=True)], ignore_index=True)
+    both = both.sort_values([*GIFT_ORDER, "is_new"], ascending=[False, False, False, True])
+    latest = both.drop_duplicates("donation_id", keep="first")
+    added = latest[latest["is_new"]]
+    if added.empty:
+        return
+    state.update((pickle.dumps(latest.drop(columns="is_new")),))
+    retracted = old[old["donation_id"].isin(added["donation_id"])]
+    for gifts, sign in ((retracted, -1), (added, 1)):
+        deltas = gifts[["donation_id", "donor_id", "donation_date"]].assign(d_count=sign)
+        yield deltas.assign(d_amount=[sign * amount for amount in gifts["amount"]])
 
 
 def _gift_deltas(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
     parsed = _parsed_stream(read_landing_stream(spark, source, max_files_per_trigger))
-    gifts = _feed_gifts(parsed).select(
-        "donation_id", "donor_id", "amount", "donation_date", "received_at", "line_no", "file_name"
-    )
-    return gifts.groupBy("donation_id").applyInPandasWithState(
-        _latest_gift,
-        GIFT_DELTA_SCHEMA,
-        "received_us bigint, line_no bigint, file_name string, donor_id bigint, "
-        "donation_date date, amount decimal(10,2)",
-        "append",
-        GroupStateTimeout.NoTimeout,
+    gifts = _feed_gifts(parsed).select("donation_id", *GIFT_VALUES, *GIFT_ORDER)
+    gifts = gifts.withColumn("gift_range", F.floor(F.col("donation_id") / GIFTS_PER_STATE))
+    return gifts.groupBy("gift_range").applyInPandasWithState(
+        _latest_gifts, GIFT_DELTA_SCHEMA, "gifts binary", "append", GroupStateTimeout.NoTimeout
     )
 
 
