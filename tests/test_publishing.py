@@ -69,7 +69,8 @@ def test_an_input_is_validated_once(spark, fresh_output):
 
 
 @pytest.mark.parametrize("job", ["enriched_gifts", "inner_join", "left_join", "multiway_join"])
-def test_hot_donors_and_assignments_are_split(spark, job):
+def test_hot_donors_and_assignments_are_split(spark, fresh_output, job):
+    # Valid rows are stored anew, in many files: Spark can't split a key that one task has read.
     # One assignment has 2 percent of all gifts, several times an even share of 100 partitions.
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     for key, value in (SPLIT_SOON | {"spark.sql.shuffle.partitions": "100"}).items():
