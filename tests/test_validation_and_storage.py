@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from giftgrid.operators.validation import Reference, TableRules, accepted_rows, check_table
+import pytest
+
+from giftgrid.operators import validation
+from giftgrid.operators.validation import Reference, TableRules, absent_keys, accepted_rows, check_table, distinct_rows
 from giftgrid.sources.catalog import database, is_complete, read_saved, save_table
 
 SPLIT_SOON = {
@@ -35,6 +38,25 @@ def test_hot_parent_is_split(spark):
     assert "skew=true" in plan
 
 
+def test_larger_tables_are_dealt_out_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(validation, "ROWS_PER_TASK", 100)
+    rows = spark.range(4000).selectExpr("id DIV 2 AS k", "if(id < 20, NULL, if(id < 40, id, 0)) AS x")
+    found = distinct_rows(rows, "k")
+    assert found.rdd.getNumPartitions() == 40
+    counts = found.groupBy("_copies", "_versions").count().collect()
+    # Pairs of equal rows, NULLs among them, are one row each; ten keys have two different rows.
+    assert sorted(map(tuple, counts)) == [(1, 2, 20), (2, 1, 1990)]
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_absent_keys(spark, monkeypatch, most):
+    monkeypatch.setattr(validation, "MAX_BROADCAST_KEYS", most)
+    gifts = spark.range(1000).selectExpr("if(id % 10 = 0, NULL, id % 7) AS donor_id")
+    absent = absent_keys(gifts, "donor_id", spark.range(5), "id")
+    assert sorted(r.donor_id for r in absent.collect()) == [5, 6]
+    assert ("ResolvedHint" in absent._jdf.queryExecution().analyzed().toString()) == (most > 0)
+
+
 def test_versions_are_independent(spark, fresh_output):
     assert not is_complete(spark, "numbers")
     with ThreadPoolExecutor(4) as pool:
