@@ -8,7 +8,9 @@ import pytest
 
 from giftgrid.operators import validation
 from giftgrid.operators.validation import Reference, TableRules, absent_keys, accepted_rows, check_table, distinct_rows
+from giftgrid.plans.quality import orphan_references
 from giftgrid.sources.catalog import database, is_complete, read_saved, save_table
+from giftgrid.sources.tables import RawTables
 
 SPLIT_SOON = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -57,6 +59,21 @@ def test_absent_keys(spark, monkeypatch, most):
     assert ("ResolvedHint" in absent._jdf.queryExecution().analyzed().toString()) == (most > 0)
 
 
+def test_gifts_of_a_hot_donor_meet_no_parent_one_by_one(spark):
+    gifts = spark.range(1000).selectExpr("if(id < 900, 1, id % 7) AS donor_id", "if(id < 3, NULL, 4) AS assignment_id")
+    found = orphan_references(RawTables(spark.range(5).toDF("donor_id"), spark.range(5).toDF("assignment_id"), gifts))
+    # As with tables that are too large to broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [i for i, line in enumerate(plan) if "Join LeftAnti" in line]
+    assert len(joins) == 2 and all("Aggregate" in plan[i + 1] for i in joins)
+    n = sum(1 for i in range(900, 1000) if i % 7 > 4)
+    assert sorted(map(tuple, found.collect())) == [("orphan_assignment_in_donations", 3), ("orphan_donor_in_donations", n)]
+
+
 def test_versions_are_independent(spark, fresh_output):
     assert not is_complete(spark, "numbers")
     with ThreadPoolExecutor(4) as pool:
