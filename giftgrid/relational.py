@@ -24,6 +24,7 @@ from giftgrid.functions.calendar import duration_days, month_key
 from giftgrid.functions.tiles import tile_from_position
 from giftgrid.operators.ranking import exact_percentile, top_k as first_rows, with_positions, with_ranks
 from giftgrid.operators.running import with_running_frames
+from giftgrid.operators.validation import absent_keys
 from giftgrid.plans.stored import stored_valid_tables
 from giftgrid.plans.validate import ValidTables
 from giftgrid.sources.tables import RawTables, load_raw_tables, read_table
@@ -173,9 +174,15 @@ def cross_join(spark, tables_dir):
 
 
 def anti_join(spark, tables_dir):
-    """Stored gifts whose donor does not exist (a NULL donor never exists)."""
+    """Stored gifts whose donor does not exist (a NULL donor never exists).
+
+    The anti join runs over distinct donors, so a donor with very many gifts is
+    one row of it; the gifts of those without a match are then picked out.
+    """
     r = _raw(spark, tables_dir)
-    return r.donations.join(r.donors.select("donor_id"), "donor_id", "left_anti").select(*r.donations.columns)
+    absent = absent_keys(r.donations, "donor_id", r.donors, "donor_id").select("donor_id", F.lit(True).alias("_absent"))
+    gifts = r.donations.join(absent, "donor_id", "left").where("_absent OR donor_id IS NULL")
+    return gifts.select(*r.donations.columns)
 
 
 def derived_table_join(spark, tables_dir):
