@@ -8,8 +8,8 @@ import random
 import numpy as np
 import pytest
 
-from giftgrid.llm.repeated_text import _content_hashes, remove_repeated_text
-from giftgrid.llm.suffix_order import shares_prefix, suffix_order, words8
+from giftgrid.llm.repeated_text import _content_hashes, cut_pieces, remove_repeated_text
+from giftgrid.llm.suffix_order import shares_prefix, sort_directly, suffix_order, words8
 
 
 def test_suffix_order_matches_plain_sorting():
@@ -80,3 +80,26 @@ def test_equal_pieces_are_known_by_their_hash():
     hashes = _content_hashes(np.frombuffer(text, np.uint8), at, size).tolist()
     slices = [text[a : a + n] for a, n in zip(at, size)]
     assert len(set(hashes)) == len(set(slices)) == len(set(zip(hashes, slices))) < 4000
+
+
+def test_pieces_come_with_the_hash_of_their_bytes():
+    # Invented texts, one of them too short to hold a string of 50 bytes.
+    texts = [(4, 0, b"a stone and a quiet lantern " * 9), (5, 100, b"short"), (9, 7, b"b stone and a quiet lantern " * 5)]
+    keys, docs, starts, n, contents, at, data = cut_pieces(texts, 50)
+    assert contents.tolist() == _content_hashes(data, at, n + 49).tolist()
+    by_doc = {doc: (offset, text) for doc, offset, text in texts}
+    for doc, start, count, place in zip(docs, starts, n, at):
+        offset, text = by_doc[doc]
+        assert data[place : place + count + 49].tobytes() == text[start - offset :][: count + 49]
+    assert {d: n[docs == d].sum() for d in (4, 5, 9)} == {4: 9 * 28 - 49, 5: 0, 9: 5 * 28 - 49}
+
+
+@pytest.mark.parametrize("depth", [3, 4, 8, 11, 16, 50])
+def test_suffixes_are_sorted_by_any_number_of_bytes(depth):
+    rng = random.Random(depth)
+    # Invented text with long repeats and zero bytes at its end.
+    text = b"".join(rng.choice([b"abcdefgh", b"abcdefgi", b"\x00"]) for _ in range(200)) + b"\x00" * 5
+    starts = np.arange(1, len(text), 2)
+    order = sort_directly(starts, words8(np.frombuffer(text, np.uint8)), depth)
+    prefixes = [text[i : i + depth].ljust(depth, b"\x00") for i in order]
+    assert sorted(order) == starts.tolist() and prefixes == sorted(prefixes)
