@@ -7,7 +7,7 @@ import re
 import pytest
 
 from giftgrid import jobs, relational
-from giftgrid.plans.reports import DASHBOARD_VIEWS, RESULTS_VERSION, VALID_ROW_REPORTS
+from giftgrid.plans.reports import DASHBOARD_VIEWS, RESULTS_VERSION, VALID_ROW_REPORTS, with_stored_sums
 from giftgrid.plans.sql import REFERENCE_SQL
 from giftgrid.plans.stored import input_version
 from giftgrid.sources.catalog import database, latest_version, read_saved
@@ -62,6 +62,18 @@ def test_reports_are_complete_and_stored_once(spark, fresh_output):
     assert {name: latest_version(spark, f"{run}__{name}") for name in counts} == versions
 
 
+def test_reports_share_stored_sums(spark, fresh_output):
+    valid = jobs._valid(spark, tables("sf0.001"))
+    shared = with_stored_sums(valid, "run_test")
+    gifts = set(valid.donations.inputFiles())
+    for name in ("assignment_dashboard", "frequent_donors", "donor_year_over_year", "region_donor_type_totals"):
+        alone, together = VALID_ROW_REPORTS[name](valid), VALID_ROW_REPORTS[name](shared)
+        assert gifts <= set(alone.inputFiles()) and not gifts & set(together.inputFiles())
+        assert rows(together) == rows(alone)
+    again = with_stored_sums(valid, "run_test")
+    assert all(again.sums[name].inputFiles() == df.inputFiles() for name, df in shared.sums.items())
+
+
 def test_an_input_is_validated_once(spark, fresh_output):
     jobs.overall_summary(spark, tables("sf0.001"))
     plan = jobs.overall_summary(spark, tables("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
