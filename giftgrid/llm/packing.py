@@ -21,8 +21,6 @@ from giftgrid.llm.tokens import shared_encoder
 
 #: Tokens whose cuts are chosen together.
 BLOCK_TOKENS = 1 << 21
-#: Documents whose words are looked up together.
-ENCODED_TOGETHER = 256
 
 
 def choose_cuts(ends: np.ndarray, penalties: np.ndarray, window: int, per_sequence: int) -> list[int]:
@@ -33,32 +31,36 @@ def choose_cuts(ends: np.ndarray, penalties: np.ndarray, window: int, per_sequen
     by at most ``window``. The best earlier cut within reach stands at the head
     of a queue that only keeps candidates worth waiting for.
     """
-    all_places = np.r_[0, ends]
-    unpadded: dict[int, list[int]] = {}
+    places = np.r_[0, ends]
+    lowest = np.searchsorted(places, ends - window)  # the first place within reach of each end
+    pairs = [np.zeros((0, 3), np.int64)]
     for power in (1 << k for k in range(window.bit_length()) if 1 << k >= window // 16):
-        earlier = np.searchsorted(all_places, ends - power)
-        for j in np.flatnonzero(all_places[earlier] == ends - power).tolist():
-            unpadded.setdefault(j + 1, []).append(int(earlier[j]))
-    places, costs, back = [0], [0], [0]
-    queue: deque[tuple[int, int]] = deque([(0, 0)])
-    for j, (place, penalty) in enumerate(zip(ends.tolist(), penalties.tolist()), 1):
-        while places[queue[0][1]] < place - window:
+        earlier = np.searchsorted(places, ends - power)
+        exact = np.flatnonzero(places[earlier] == ends - power)
+        pairs.append(np.column_stack([exact + 1, earlier[exact], np.full(len(exact), power)]))
+    unpadded = np.concatenate(pairs)
+    unpadded = iter(unpadded[np.argsort(unpadded[:, 0], kind="stable")].tolist())
+    end, start, power = next(unpadded, (0, 0, 0))
+    # The cost up to each place, plus the place itself: what a full window adds to it is the same everywhere.
+    values, back, queue = [0], [0], deque([0])
+    for j, (low, extra) in enumerate(zip(lowest.tolist(), (penalties + per_sequence).tolist()), 1):
+        while queue[0] < low:
             queue.popleft()
-        value, reach = queue[0]
-        best = value + window - place
-        for i in unpadded.get(j, ()):
-            if costs[i] < best:
-                best, reach = costs[i], i
-        cost = best + per_sequence + penalty
-        places.append(place)
-        costs.append(cost)
+        reach = queue[0]
+        value = values[reach] + window
+        while end == j:
+            if values[start] + power < value:
+                value, reach = values[start] + power, start
+            end, start, power = next(unpadded, (0, 0, 0))
+        value += extra
+        values.append(value)
         back.append(reach)
-        while queue and queue[-1][0] >= cost + place:
+        while queue and values[queue[-1]] >= value:
             queue.pop()
-        queue.append((cost + place, j))
-    cuts, j = [], len(places) - 1
+        queue.append(j)
+    cuts, j = [], len(ends)
     while j:
-        cuts.append(places[j])
+        cuts.append(int(places[j]))
         j = back[j]
     return cuts[::-1]
 
@@ -67,11 +69,12 @@ def _boundaries(ids: np.ndarray, doc_ends: np.ndarray, sentence_end: np.ndarray,
     """Where the stream may be cut, and the penalty of each place."""
     ends_doc = np.zeros(len(ids) + 1, bool)
     ends_doc[doc_ends] = True
-    ends = np.flatnonzero(sentence_end[ids] | ends_doc[1:]) + 1
-    gaps = np.diff(np.r_[0, ends])
-    if (gaps > window).any():  # a sentence longer than a window is cut anywhere
-        extra = [np.arange(e - g + window, e, window) for e, g in zip(ends[gaps > window], gaps[gaps > window])]
-        ends = np.union1d(ends, np.concatenate(extra))
+    may_end = sentence_end[ids] | ends_doc[1:]
+    ends = np.flatnonzero(may_end) + 1
+    gaps = np.diff(ends, prepend=0)
+    for end, gap in zip(ends[gaps > window].tolist(), gaps[gaps > window].tolist()):
+        may_end[end - gap + window - 1 : end - 1 : window] = True  # a sentence longer than a window is cut anywhere
+    ends = np.flatnonzero(may_end) + 1
     return ends, np.where(ends_doc[ends], 0, cut_penalty)
 
 
@@ -142,12 +145,10 @@ def pack_documents(
             return pa.RecordBatch.from_arrays(arrays, names)
 
         for batch in batches:
-            for at in range(0, len(batch), ENCODED_TOGETHER):
-                docs, texts = (column.to_pylist() for column in batch.slice(at, ENCODED_TOGETHER).columns)
-                for doc, ids in zip(docs, encoder.encode([text or "" for text in texts])):
-                    ids = np.r_[ids, np.uint32(end_id)]
-                    waiting.append((doc, 0, len(ids), ids))
-                    n_waiting += len(ids)
+            for doc, ids in encoder.encode_rows(batch):
+                ids = np.append(ids, np.uint32(end_id))
+                waiting.append((doc, 0, len(ids), ids))
+                n_waiting += len(ids)
                 if n_waiting >= BLOCK_TOKENS:
                     yield emit(last=False)
         if waiting:

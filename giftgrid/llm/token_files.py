@@ -30,8 +30,8 @@ BLOCK_IDS = 1 << 16
 #: Mark, bits per id, documents without an id (they stand first), documents, blocks, start of the block offsets.
 TRAILER = struct.Struct("<4sIqqqq")
 MARK = b"TIDS"
-#: Documents encoded together.
-ENCODED_TOGETHER = 256
+#: Documents read together.
+READ_TOGETHER = 256
 
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
@@ -150,13 +150,11 @@ def write_token_files(
         system.create_dir(path)
         name, writer, file = f"{uuid.uuid4().hex}.ids", None, None
         for batch in batches:
-            for at in range(0, len(batch), ENCODED_TOGETHER):
+            for doc_id, tokens in encoder.encode_rows(batch):
                 if writer is None:
                     file = system.open_output_stream(f"{path}/{name}")
                     writer = TokenFileWriter(file, bits)
-                ids, texts = (column.to_pylist() for column in batch.slice(at, ENCODED_TOGETHER).columns)
-                for doc_id, tokens in zip(ids, encoder.encode(texts)):
-                    writer.add(doc_id, np.r_[tokens, np.uint32(end_id)])
+                writer.add(doc_id, np.append(tokens, np.uint32(end_id)))
         if writer is not None:
             writer.close()
             file.close()
@@ -184,8 +182,8 @@ def read_token_files(spark: SparkSession, folder: str, id_col: str = "doc_id", w
         for file_row in (row for batch in batches for row in batch.to_pylist()):
             with system.open_input_file(f"{path}/{file_row['name']}") as file:
                 tokens = TokenFile(file)
-                for at in range(0, len(tokens.docs), ENCODED_TOGETHER):
-                    span = range(at, min(at + ENCODED_TOGETHER, len(tokens.docs)))
+                for at in range(0, len(tokens.docs), READ_TOGETHER):
+                    span = range(at, min(at + READ_TOGETHER, len(tokens.docs)))
                     ids, found = zip(*map(tokens.document, span))
                     columns = [
                         pa.array(ids, pa.int64()),
