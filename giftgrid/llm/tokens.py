@@ -18,7 +18,7 @@ WORDS_TOGETHER = 100
 #: Marks that are a token of their own at the end of a word.
 FINAL_MARKS = ".,;:!?"
 #: Bytes of text whose words are looked up together.
-TEXT_TOGETHER = 8 << 20
+TEXT_TOGETHER = 4 << 20
 
 
 @lru_cache(maxsize=1)

@@ -30,6 +30,12 @@ def test_ids_take_the_given_bits(bits):
     assert (unpack_ids(packed, bits, 1001) == ids).all()
 
 
+def test_whole_bytes_are_stored_as_they_are():
+    ids = np.array([1, 258, 65535], np.uint32)
+    assert pack_ids(ids, 16) == ids.astype("<u2").tobytes()
+    assert unpack_ids(pack_ids(ids[:0], 16), 16, 0).tolist() == []
+
+
 def test_any_run_of_tokens_can_be_read():
     rng = np.random.default_rng(1)
     docs = [rng.integers(0, 5000, n, dtype=np.uint32) for n in (3, 0, 3 * BLOCK_IDS + 5, 1, BLOCK_IDS - 9, 70)]
