@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftgrid.functions import money, month_key
-from giftgrid.operators.materialize import materialize
+from giftgrid.operators.materialize import store_rows
 from giftgrid.plans.landing import merge_assignments, merge_donations, merge_donors
 from giftgrid.plans.reports import DASHBOARD_VIEWS
 from giftgrid.plans.validate import validate
@@ -43,13 +43,13 @@ def refresh_warehouse(raw: RawTables, valid_before: DataFrame, lines: DataFrame)
     and the returned table: how each month's valid giving changed. The result
     depends on the inputs alone, so the job can be repeated.
     """
-    parsed = materialize(parse_landing_lines(lines))
+    parsed = store_rows(parse_landing_lines(lines))
     merged = RawTables(
-        donors=materialize(merge_donors(raw.donors, parsed)),
-        assignments=materialize(merge_assignments(raw.assignments, parsed)),
-        donations=materialize(merge_donations(raw.donations, parsed)),
+        donors=store_rows(merge_donors(raw.donors, parsed)),
+        assignments=store_rows(merge_assignments(raw.assignments, parsed)),
+        donations=store_rows(merge_donations(raw.donations, parsed)),
     )
-    checked = validate(merged, keep=materialize)
+    checked = validate(merged, keep=store_rows)
     tables = {
         "warehouse_donors": merged.donors,
         "warehouse_assignments": merged.assignments,

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from giftgrid.operators import validation
+from giftgrid.operators.materialize import store_rows
 from giftgrid.operators.validation import Reference, TableRules, absent_keys, accepted_rows, check_table, distinct_rows
 from giftgrid.plans.quality import orphan_references
 from giftgrid.sources.catalog import database, is_complete, read_saved, save_table
@@ -83,3 +84,19 @@ def test_versions_are_independent(spark, fresh_output):
     assert saved[0].count() == 10 and last.count() == 5
     assert spark.table(f"{database(spark)}.numbers").count() == 5
     assert read_saved(spark, "numbers").count() == 5
+
+
+def test_rows_with_a_key_of_their_own_stay_where_they_are(spark):
+    alone = [(k, "a") for k in range(2000)]
+    together = [(5000, "a"), (5000, "a"), (5000, "b"), (5001, None), (5001, None), (None, "a"), (None, "a"), (None, None)]
+    rows = spark.createDataFrame(alone + together, "k long, x string")
+    found = [tuple(r) for r in distinct_rows(rows, "k").select("k", "x", "_copies", "_versions").collect()]
+    assert [r for r in found if r[0] is not None and r[0] < 5000] == [(*r, 1, 1) for r in alone]
+    others = {(5000, "a", 2, 2), (5000, "b", 1, 2), (5001, None, 2, 1), (None, "a", 2, 2), (None, None, 1, 2)}
+    assert {r for r in found if r[0] is None or r[0] >= 5000} == others and len(found) == 2005
+
+
+def test_stored_rows_keep_names_types_and_values(spark, fresh_output):
+    rows = spark.sql("SELECT 1L AS `a key`, CAST(1.5 AS DECIMAL(12, 2)) AS x, array('p', NULL) AS list UNION ALL SELECT NULL, NULL, NULL")
+    stored = store_rows(rows)
+    assert stored.dtypes == rows.dtypes and sorted(stored.collect(), key=str) == sorted(rows.collect(), key=str)
